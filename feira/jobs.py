@@ -8,10 +8,15 @@ session's shared checkpoint folder and return what they published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import marts, staging
+from .catalog import EXTRACT_NAMES, spec
+from .plans import marts, profiling, quality, reports, staging
 from .plans.tables import loaded_tables
+from .sources.extracts import read_extract, read_extract_raw
+from .warehouse import Warehouse, fresh_warehouse, scratch_root
 
 
 def orders_per_customer(spark: SparkSession, source: str) -> DataFrame:
@@ -59,3 +64,230 @@ def stg_sellers(spark: SparkSession, source: str) -> DataFrame:
 
 def stg_product_category(spark: SparkSession, source: str) -> DataFrame:
     return staging.stg_product_category(loaded_tables(spark, source))
+
+
+# -- warehouse loads -------------------------------------------------------
+
+def create_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Create the eight typed tables empty, with the extracts' column layout."""
+    wh = Warehouse(spark, scratch_root(spark, "warehouse"), database=_fresh_database())
+    return wh.create_tables(source)
+
+
+def load_raw_dataset(spark: SparkSession, source: str) -> DataFrame:
+    """Replace the eight raw all-text tables with full copies of the extracts."""
+    wh = Warehouse(spark, scratch_root(spark, "warehouse"), database=_fresh_database())
+    return wh.load_raw(source)
+
+
+def ingest_dataset(spark: SparkSession, source: str) -> DataFrame:
+    """Upsert all eight extracts into an empty warehouse, parents first, with the load audit."""
+    return fresh_warehouse(spark).ingest(source)
+
+
+def build_models(spark: SparkSession, source: str) -> DataFrame:
+    """Load the extracts, publish the eleven models as views and count their rows."""
+    wh = fresh_warehouse(spark)
+    wh.ingest(source)
+    return wh.build_models()
+
+
+def _upsert_with_parents(spark: SparkSession, source: str, name: str) -> DataFrame:
+    wh = fresh_warehouse(spark)
+    chain = [p for p in ("customers", "orders") if p in _ancestors(name)] + [name]
+    for table in chain:
+        wh.upsert(table, read_extract(spark, source, table))
+    return wh[name]
+
+
+def _ancestors(name: str) -> set[str]:
+    out: set[str] = set()
+    frontier = set(spec(name).references.values())
+    while frontier:
+        out |= frontier
+        frontier = {p for f in frontier for p in spec(f).references.values()} - out
+    return out
+
+
+def upsert_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The customers table after upserting its extract into an empty table."""
+    return _upsert_with_parents(spark, source, "customers")
+
+
+def upsert_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The orders table after upserting the orders extract, customers loaded first."""
+    return _upsert_with_parents(spark, source, "orders")
+
+
+def upsert_order_items(spark: SparkSession, source: str) -> DataFrame:
+    """The order_items table after upserting its extract, its parents loaded first."""
+    return _upsert_with_parents(spark, source, "order_items")
+
+
+def upsert_payments(spark: SparkSession, source: str) -> DataFrame:
+    """The payments table after upserting its extract, its parents loaded first."""
+    return _upsert_with_parents(spark, source, "payments")
+
+
+def upsert_reviews(spark: SparkSession, source: str) -> DataFrame:
+    """The reviews table after upserting its extract, its parents loaded first."""
+    return _upsert_with_parents(spark, source, "reviews")
+
+
+def upsert_products(spark: SparkSession, source: str) -> DataFrame:
+    """The products table after upserting its extract into an empty table."""
+    return _upsert_with_parents(spark, source, "products")
+
+
+def upsert_sellers(spark: SparkSession, source: str) -> DataFrame:
+    """The sellers table after upserting its extract into an empty table."""
+    return _upsert_with_parents(spark, source, "sellers")
+
+
+def upsert_products_category(spark: SparkSession, source: str) -> DataFrame:
+    """The category translation table after upserting its extract."""
+    return _upsert_with_parents(spark, source, "products_category")
+
+
+def _fresh_database() -> str:
+    return f"feira_{uuid.uuid4().hex[:10]}"
+
+
+# -- quality checks --------------------------------------------------------
+
+def quality_checks_sources(spark: SparkSession, source: str) -> DataFrame:
+    """The 23 declared checks on the loaded typed tables."""
+    return quality.quality_checks_sources(loaded_tables(spark, source))
+
+
+def quality_checks_staging(spark: SparkSession, source: str) -> DataFrame:
+    """The 43 declared checks on the staging models."""
+    return quality.quality_checks_staging(loaded_tables(spark, source))
+
+
+def quality_checks_marts(spark: SparkSession, source: str) -> DataFrame:
+    """The 27 declared checks on the three marts."""
+    return quality.quality_checks_marts(loaded_tables(spark, source))
+
+
+# -- reports ---------------------------------------------------------------
+
+def top_sellers_per_state(spark: SparkSession, source: str) -> DataFrame:
+    """The ten sellers with the most item revenue in each seller state."""
+    return reports.top_sellers_per_state(loaded_tables(spark, source))
+
+
+def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:
+    """The five best-selling products by item count in each category."""
+    return reports.top_products_per_category(loaded_tables(spark, source))
+
+
+def daily_orders_running_total(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per purchase day with the running total."""
+    return reports.daily_orders_running_total(loaded_tables(spark, source))
+
+
+def review_response_time(spark: SparkSession, source: str) -> DataFrame:
+    """Review answer delays per score."""
+    return reports.review_response_time(loaded_tables(spark, source))
+
+
+def duplicate_review_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Review ids of the reviews extract attached to more than one order."""
+    return reports.duplicate_review_ids(read_extract(spark, source, "reviews"))
+
+
+def persons_with_many_records(spark: SparkSession, source: str) -> DataFrame:
+    """People with several customer records."""
+    return reports.persons_with_many_records(loaded_tables(spark, source))
+
+
+def city_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Spellings of city names grouped under one normal form."""
+    return profiling.city_name_variants(read_extract(spark, source, "customers"),
+                                        read_extract(spark, source, "sellers"))
+
+
+def column_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Row, NULL and distinct counts for every column of every extract."""
+    return profiling.column_profile({name: read_extract_raw(spark, source, name) for name in EXTRACT_NAMES})
+
+
+def seller_monthly_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, items, revenue and on-time items per seller and month."""
+    return reports.seller_monthly_performance(loaded_tables(spark, source))
+
+
+def late_deliveries_by_state_month(spark: SparkSession, source: str) -> DataFrame:
+    """Late share of delivered orders per customer state and month."""
+    return reports.late_deliveries_by_state_month(loaded_tables(spark, source))
+
+
+def order_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose payments do not add up to items plus freight."""
+    return reports.order_payment_reconciliation(loaded_tables(spark, source))
+
+
+def monthly_revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly item revenue and volume per English category."""
+    return reports.monthly_revenue_by_category(loaded_tables(spark, source))
+
+
+def category_translation_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Categories the translation table lacks."""
+    return reports.category_translation_gaps(loaded_tables(spark, source))
+
+
+def seller_shipping_sla(spark: SparkSession, source: str) -> DataFrame:
+    """How often each seller's items reached the carrier after the limit."""
+    return reports.seller_shipping_sla(loaded_tables(spark, source))
+
+
+def review_score_by_delivery_delay(spark: SparkSession, source: str) -> DataFrame:
+    """Mean review score by days early or late."""
+    return reports.review_score_by_delivery_delay(loaded_tables(spark, source))
+
+
+def seller_review_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Mean review score per seller."""
+    return reports.seller_review_scores(loaded_tables(spark, source))
+
+
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly cohorts of people and their repeat purchases."""
+    return reports.customer_cohort_retention(loaded_tables(spark, source))
+
+
+def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """Orders by number of item rows."""
+    return reports.basket_size_distribution(loaded_tables(spark, source))
+
+
+def payment_mix_by_type(spark: SparkSession, source: str) -> DataFrame:
+    """Payments per payment type."""
+    return reports.payment_mix_by_type(loaded_tables(spark, source))
+
+
+def freight_share_by_route(spark: SparkSession, source: str) -> DataFrame:
+    """Freight against price per seller-state to customer-state route."""
+    return reports.freight_share_by_route(loaded_tables(spark, source))
+
+
+def approx_distinct_persons_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct people per customer state."""
+    return reports.approx_distinct_persons_by_state(loaded_tables(spark, source))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate delivery-day percentiles per customer state."""
+    return reports.approx_delivery_days_quantiles(loaded_tables(spark, source))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products with at least one percent of all item rows."""
+    return reports.approx_heavy_hitter_products(loaded_tables(spark, source))
+
+
+def sampled_revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Item revenue per customer state estimated from a one-percent sample."""
+    return reports.sampled_revenue_by_state(loaded_tables(spark, source))
