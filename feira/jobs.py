@@ -13,10 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .catalog import EXTRACT_NAMES, spec
-from .plans import marts, profiling, quality, reports, staging
+from .operators import history
+from .plans import incremental, keys, marts, profiling, quality, reports, staging, updates
 from .plans.tables import loaded_tables
-from .sources.extracts import read_extract, read_extract_raw
-from .warehouse import Warehouse, fresh_warehouse, scratch_root
+from .sources.extracts import read_extract, read_extract_raw, read_order_updates
+from .warehouse import LoadError, Warehouse, fresh_warehouse, scratch_root
 
 
 def orders_per_customer(spark: SparkSession, source: str) -> DataFrame:
@@ -291,3 +292,78 @@ def approx_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
 def sampled_revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
     """Item revenue per customer state estimated from a one-percent sample."""
     return reports.sampled_revenue_by_state(loaded_tables(spark, source))
+
+
+# -- order updates ---------------------------------------------------------
+
+def _warehouse_with_orders(spark: SparkSession, source: str) -> Warehouse:
+    wh = fresh_warehouse(spark)
+    wh.upsert("customers", read_extract(spark, source, "customers"))
+    wh.upsert("orders", read_extract(spark, source, "orders"))
+    return wh
+
+
+def quarantine_order_updates(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of the order update extract that cannot be loaded, with the first rule broken."""
+    return updates.quarantine_order_updates(read_order_updates(spark, source),
+                                            read_extract(spark, source, "customers"))
+
+
+def apply_order_updates_strict(spark: SparkSession, source: str) -> DataFrame:
+    """The orders table after an all-or-nothing load of the order updates."""
+    wh = _warehouse_with_orders(spark, source)
+    try:
+        wh.apply_order_updates(read_order_updates(spark, source), strict=True)
+    except LoadError:
+        pass
+    return wh["orders"]
+
+
+def apply_valid_order_updates(spark: SparkSession, source: str) -> DataFrame:
+    """The orders table after upserting the valid order updates; invalid rows quarantined."""
+    wh = _warehouse_with_orders(spark, source)
+    wh.apply_order_updates(read_order_updates(spark, source), strict=False)
+    return wh["orders"]
+
+
+def order_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Versions of each order across the orders extract (batch 1) and the valid updates (batch 2)."""
+    first = loaded_tables(spark, source)["orders"]
+    second = updates.valid_order_updates(read_order_updates(spark, source), read_extract(spark, source, "customers"))
+    h = history.apply_batch(history.start_history(first, 1), second, 2, ["order_id"])
+    return h.select("order_id", "version", "order_status", "order_delivered_customer_date",
+                    "valid_from_batch", "valid_to_batch", "is_current")
+
+
+def incremental_orders_per_customer(spark: SparkSession, source: str) -> DataFrame:
+    """orders_per_customer refreshed for the people an order update batch touches."""
+    wh = _warehouse_with_orders(spark, source)
+    stored_dir = scratch_root(spark, "mart-orders-per-customer")
+    marts.orders_per_customer(wh).write.parquet(stored_dir)
+    stored = spark.read.parquet(stored_dir)
+    old_orders = wh["orders"]
+    wh.apply_order_updates(read_order_updates(spark, source), strict=False)
+    refreshed = incremental.refresh_orders_per_customer(
+        stored, wh["customers"], old_orders, wh["orders"], staging.stg_customers(wh), staging.stg_orders(wh)
+    )
+    out_dir = scratch_root(spark, "mart-orders-per-customer")
+    refreshed.write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+# -- key reports -----------------------------------------------------------
+
+def key_violations_report(spark: SparkSession, source: str) -> DataFrame:
+    """Extract rows that would make a typed load fail: NULL keys and missing parents."""
+    return keys.key_violations_report(_all_extracts(spark, source))
+
+
+def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
+    """Keys that occur more than once in an extract, with row and version counts."""
+    return keys.duplicate_key_report(_all_extracts(spark, source))
+
+
+def _all_extracts(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    out = {t: read_extract_raw(spark, source, t) for t in EXTRACT_NAMES if t != "order_updates"}
+    out["order_updates"] = read_order_updates(spark, source)
+    return out

@@ -259,6 +259,37 @@ class Warehouse(Mapping[str, DataFrame]):
             [(r.table_name, r.staged_rows, r.final_rows, r.status) for r in results], AUDIT_SCHEMA
         )
 
+    # -- order updates -----------------------------------------------------
+
+    def write_quarantine(self, name: str, rejected: DataFrame, batch_id: str | None = None) -> str:
+        """Write rejected rows with their reasons to a quarantine folder; returns its path.
+
+        With ``batch_id`` the folder name is fixed, so writing the same batch
+        again replaces it instead of adding the rows twice.
+        """
+        directory = f"{self.root}/_quarantine/{name}/{batch_id or _version_name()}"
+        rejected.write.mode("overwrite").parquet(directory)
+        return directory
+
+    def apply_order_updates(self, updates: DataFrame, strict: bool = False) -> DataFrame:
+        """Upsert the all-text order updates into the orders table.
+
+        ``strict``: any row with a blank order_id, a bad time text or an
+        unknown customer fails the whole batch (``LoadError``) and the table
+        is unchanged.  Otherwise such rows go to the quarantine and the rest
+        is upserted.  Returns the rejected rows.
+        """
+        from .plans.updates import typed_updates, with_reason
+
+        reasoned = with_reason(updates, self["customers"]).checkpoint(eager=True)
+        rejected = reasoned.where(F.col("reason").isNotNull())
+        if strict and not rejected.isEmpty():
+            raise LoadError("order updates: rows break the load rules; nothing was applied")
+        if not strict:
+            self.write_quarantine("order_updates", rejected)
+        self.upsert("orders", typed_updates(reasoned.where(F.col("reason").isNull()).drop("reason")))
+        return rejected
+
     # -- raw copies --------------------------------------------------------
 
     def load_raw(self, source: str) -> DataFrame:
