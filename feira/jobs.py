@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .catalog import EXTRACT_NAMES, spec
 from .operators import history
-from .plans import incremental, keys, marts, profiling, quality, reports, staging, updates
+from .plans import incremental, keys, marts, models, profiling, quality, reports, staging, updates
 from .plans.tables import loaded_tables
 from .sources.extracts import read_extract, read_extract_raw, read_order_updates
 from .warehouse import LoadError, Warehouse, fresh_warehouse, scratch_root
@@ -367,3 +367,35 @@ def _all_extracts(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     out = {t: read_extract_raw(spark, source, t) for t in EXTRACT_NAMES if t != "order_updates"}
     out["order_updates"] = read_order_updates(spark, source)
     return out
+
+
+# -- models ----------------------------------------------------------------
+
+def customer_segments_rfm(spark: SparkSession, source: str) -> DataFrame:
+    """Five recency-frequency-money segments of people, with stable nearest-centre assignment."""
+    return models.customer_segments_rfm(loaded_tables(spark, source))
+
+
+def review_low_score_model(spark: SparkSession, source: str) -> DataFrame:
+    """Chance of a 1 or 2 review score from delivery facts, for reviews of later orders."""
+    return models.review_low_score_model(loaded_tables(spark, source))
+
+
+def delivery_time_model(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted purchase-to-delivery days per order from facts known at purchase."""
+    return models.delivery_time_model(loaded_tables(spark, source))
+
+
+def late_delivery_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    """Chance at purchase that each order is delivered after its estimate."""
+    return models.late_delivery_risk_model(loaded_tables(spark, source))
+
+
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """Products recommended to each person from everyone's purchase history."""
+    return models.product_recommendations(loaded_tables(spark, source))
+
+
+def repurchase_propensity(spark: SparkSession, source: str) -> DataFrame:
+    """Chance that each person orders again within 90 days of their latest purchase."""
+    return models.repurchase_propensity(loaded_tables(spark, source))
