@@ -14,31 +14,36 @@ from ..functions.text import normal_city
 def column_profile(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Row, NULL and distinct counts and text lengths for every column of every extract.
 
-    One aggregate per column reads only that column from the columnar
-    files; the distinct count is exact.  Lengths are NULL for non-text
-    columns.
+    Every row is unpivoted into (table, column, value-as-text) cells and the
+    cells are counted per distinct value with a partial aggregate, then per
+    column: two shuffles for all tables together.  Casting to text keeps
+    values distinct (one text form per value of a type).  Lengths are NULL
+    for non-text columns.
     """
-    parts = []
+    cells = None
     for table, df in extracts.items():
+        entries = []
         for f in df.schema.fields:
             c = F.col(f"`{f.name}`")
             is_text = isinstance(f.dataType, T.StringType)
-            length = F.length(c) if is_text else F.lit(None).cast("int")
-            parts.append(
-                df.select(c.alias("v"), length.alias("len")).agg(
-                    F.lit(table).alias("table_name"),
-                    F.lit(f.name).alias("column_name"),
-                    F.count(F.lit(1)).alias("row_count"),
-                    F.count_if(F.col("v").isNull()).alias("null_count"),
-                    F.count_distinct("v").alias("distinct_count"),
-                    F.min("len").cast("int").alias("min_length"),
-                    F.max("len").cast("int").alias("max_length"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            entries.append(F.struct(
+                F.lit(f.name).alias("column_name"),
+                c.cast("string").alias("v"),
+                F.lit(is_text).alias("is_text"),
+            ))
+        part = df.select(F.lit(table).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
+            "table_name", "e.column_name", "e.v", "e.is_text"
+        )
+        cells = part if cells is None else cells.unionByName(part)
+    per_value = cells.groupBy("table_name", "column_name", "v", "is_text").agg(F.count(F.lit(1)).alias("n"))
+    length = F.when(F.col("is_text"), F.length("v"))
+    return per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("v").alias("distinct_count"),
+        F.min(length).cast("int").alias("min_length"),
+        F.max(length).cast("int").alias("max_length"),
+    )
 
 
 def city_name_variants(customers_extract: DataFrame, sellers_extract: DataFrame) -> DataFrame:
