@@ -93,19 +93,21 @@ def delivery_performance(tables: Tables) -> DataFrame:
     return delivery_performance_from(stg_orders(tables), stg_customers(tables))
 
 
-def seller_item_facts(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Items joined to their order and seller: the grain of the seller figures."""
-    return items.join(
+def seller_order_facts(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Items joined to their order and pre-aggregated per (seller, order).
+
+    The join and the pre-aggregate share the order_id partitioning, so the
+    pre-aggregate adds no shuffle; later steps move one row per seller and
+    order instead of one per item, and the distinct order count per seller
+    becomes a plain count of these rows.
+    """
+    facts = items.join(
         orders.select("order_id", "is_delivered", "purchased_at", "delivered_customer_at"),
         on="order_id",
         how="inner",
-    ).join(sellers.select("seller_id", "city", "state"), on="seller_id", how="inner")
-
-
-def revenue_per_seller_aggregates(facts: DataFrame) -> list:
-    """Additive aggregates behind the seller figures, except the distinct orders."""
+    )
     days = elapsed_micros("purchased_at", "delivered_customer_at")
-    return [
+    return facts.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("qty_items_sold"),
         F.sum("price").alias("total_revenue"),
         F.sum(F.col("price") * F.lit(100)).cast("decimal(38,0)").alias("price_cents"),
@@ -114,7 +116,7 @@ def revenue_per_seller_aggregates(facts: DataFrame) -> list:
         F.count_if(F.col("is_delivered")).alias("qty_delivered_items"),
         F.sum(whole(days)).alias("days_sum"),
         F.count(days).alias("days_n"),
-    ]
+    )
 
 
 def revenue_per_seller_finish(agg: DataFrame) -> DataFrame:
@@ -140,13 +142,23 @@ def revenue_per_seller_from(items: DataFrame, orders: DataFrame, sellers: DataFr
     """Volume, revenue, freight and delivery figures per seller, all order statuses.
 
     ``pct_delivered`` divides delivered items by distinct orders, so it can
-    exceed 100.
+    exceed 100.  Items with an unknown order or seller drop out.  Figures
+    are aggregated per seller (partially, before the shuffle) and only then
+    joined to the sellers table, so a seller with a large share of the items
+    never lands whole in one join task.
     """
-    facts = seller_item_facts(items, orders, sellers)
-    agg = facts.groupBy("seller_id", "city", "state").agg(
-        F.count_distinct("order_id").alias("qty_orders"),
-        *revenue_per_seller_aggregates(facts),
+    per_seller = seller_order_facts(items, orders).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("qty_orders"),
+        F.sum("qty_items_sold").alias("qty_items_sold"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("price_cents").alias("price_cents"),
+        F.sum("qty_priced").alias("qty_priced"),
+        F.sum("total_freight").alias("total_freight"),
+        F.sum("qty_delivered_items").alias("qty_delivered_items"),
+        F.sum("days_sum").alias("days_sum"),
+        F.sum("days_n").alias("days_n"),
     )
+    agg = per_seller.join(sellers.select("seller_id", "city", "state"), on="seller_id", how="inner")
     return revenue_per_seller_finish(agg)
 
 

@@ -34,17 +34,17 @@ def _items_with_orders(tables: Tables) -> DataFrame:
 
 
 def top_sellers_per_state(tables: Tables, k: int = 10) -> DataFrame:
-    """The ``k`` sellers with the most item revenue in each seller state."""
+    """The ``k`` sellers with the most item revenue in each seller state.
+
+    Revenue is summed per seller before the sellers table is joined, so a
+    hot seller is one partial row per partition by the time it is joined.
+    """
     items = stg.stg_order_items(tables).join(
         stg.stg_orders(tables).select("order_id"), on="order_id", how="inner"
     )
+    per_seller = items.groupBy("seller_id").agg(F.sum("price").cast("decimal(28,2)").alias("revenue"))
     sellers = stg.stg_sellers(tables).select("seller_id", "state")
-    revenue = (
-        items.join(sellers, on="seller_id", how="inner")
-        .groupBy("seller_id", "state")
-        .agg(F.sum("price").cast("decimal(28,2)").alias("revenue"))
-        .where(F.col("revenue").isNotNull())
-    )
+    revenue = per_seller.where(F.col("revenue").isNotNull()).join(sellers, on="seller_id", how="inner")
     ranked = top_k_per_group(revenue, ["state"], [F.col("revenue").desc(), F.col("seller_id").asc()], k)
     return ranked.select("state", F.col("rank").cast("int"), "seller_id", "revenue")
 
@@ -128,15 +128,24 @@ def persons_with_many_records(tables: Tables) -> DataFrame:
 
 
 def seller_monthly_performance(tables: Tables) -> DataFrame:
-    """Orders, items, revenue and items delivered on time per seller and purchase month."""
+    """Orders, items, revenue and items delivered on time per seller and purchase month.
+
+    Items are first summed per (seller, order) on the order_id partitioning
+    of the join, so distinct orders become a plain count afterwards.
+    """
     f = _items_with_orders(tables)
     on_time = F.col("is_delivered") & (F.col("delivered_customer_at") <= F.col("estimated_delivery_at"))
-    return f.groupBy("seller_id", month_start("purchased_at").alias("month")).agg(
-        F.count_distinct("order_id").alias("qty_orders"),
+    per_order = f.groupBy("seller_id", "order_id", month_start("purchased_at").alias("month")).agg(
         F.count(F.lit(1)).alias("qty_items"),
-        F.sum("price").cast("decimal(28,2)").alias("revenue"),
+        F.sum("price").alias("revenue"),
         F.count_if(on_time).alias("qty_on_time"),
     )
+    return per_order.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("qty_orders"),
+        F.sum("qty_items").alias("qty_items"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("qty_on_time").alias("qty_on_time"),
+    )
 
 
 def late_deliveries_by_state_month(tables: Tables) -> DataFrame:
@@ -294,17 +303,29 @@ def payment_mix_by_type(tables: Tables) -> DataFrame:
 
 
 def freight_share_by_route(tables: Tables) -> DataFrame:
-    """Freight against price for each route from seller state to customer state."""
+    """Freight against price for each route from seller state to customer state.
+
+    Items meet their order and customer first (joins on order and customer
+    ids), are summed per (seller, customer state), and only then meet the
+    sellers table, so a hot seller is pre-aggregated before that join.
+    """
     f = (
         stg.stg_order_items(tables)
-        .join(stg.stg_sellers(tables).select("seller_id", F.col("state").alias("seller_state")), "seller_id")
         .join(stg.stg_orders(tables).select("order_id", "customer_id"), "order_id")
         .join(stg.stg_customers(tables).select("customer_id", F.col("state").alias("customer_state")), "customer_id")
     )
-    agg = f.groupBy("seller_state", "customer_state").agg(
+    per_seller = f.groupBy("seller_id", "customer_state").agg(
         F.count(F.lit(1)).alias("qty_items"),
-        F.sum("price").cast("decimal(28,2)").alias("total_price"),
-        F.sum("freight_value").cast("decimal(28,2)").alias("total_freight"),
+        F.sum("price").alias("total_price"),
+        F.sum("freight_value").alias("total_freight"),
+    )
+    routes = per_seller.join(
+        stg.stg_sellers(tables).select("seller_id", F.col("state").alias("seller_state")), "seller_id"
+    )
+    agg = routes.groupBy("seller_state", "customer_state").agg(
+        F.sum("qty_items").alias("qty_items"),
+        F.sum("total_price").cast("decimal(28,2)").alias("total_price"),
+        F.sum("total_freight").cast("decimal(28,2)").alias("total_freight"),
     )
     return agg.select(
         "seller_state", "customer_state", "qty_items", "total_price", "total_freight",

@@ -70,7 +70,8 @@ class LoadedTables(Mapping[str, DataFrame]):
         t = spec(name)
         if t.name not in self._cache:
             batch = prepare_batch(read_extract(self.spark, self.source, t), t)
-            self._cache[t.name] = greatest_per_key(batch, t.key)
+            cluster = t.key[0] if len(t.key) > 1 else None
+            self._cache[t.name] = greatest_per_key(batch, t.key, cluster_by=cluster)
         return self._cache[t.name]
 
     def __iter__(self):
