@@ -37,9 +37,7 @@ def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] | N
     rest = [c for c in values if c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
     reduced = df.groupBy(*key).agg(F.max(packed).alias(_BEST))
-    return reduced.select(*[F.col(c) for c in key], *[F.col(f"{_BEST}.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    return reduced.select(*[F.col(c) if c in key else F.col(f"{_BEST}.{c}").alias(c) for c in df.columns])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -36,10 +36,7 @@ def prepare_batch(df: DataFrame, table: TableSpec) -> DataFrame:
     """Apply the storage rules of ``table`` to a typed batch."""
     if not table.fixed_width:
         return df
-    return df.select(
-        *[fixed_width_value(c, table.fixed_width[c]).alias(c) if c in table.fixed_width else F.col(c)
-          for c in df.columns]
-    )
+    return df.withColumns({c: fixed_width_value(c, w) for c, w in table.fixed_width.items()})
 
 
 def batch_violation(table: TableSpec) -> Column:

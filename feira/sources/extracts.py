@@ -12,16 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import ORDER_UPDATES_EXTRACT, ORDERS, TableSpec, spec
+from pyspark.sql import types as T
+
+from ..catalog import LOAD_ORDER, ORDER_UPDATES_EXTRACT, ORDERS, TableSpec, spec
 
 
 def extract_path(source: str, extract: str) -> str:
     return f"{source.rstrip('/')}/{extract}.parquet"
 
 
-def read_extract_raw(spark: SparkSession, source: str, extract: str) -> DataFrame:
-    """An extract exactly as stored, with its own column names and types."""
-    return spark.read.parquet(extract_path(source, extract))
+def declared_schema(extract: str) -> T.StructType | None:
+    """The schema an extract is declared with, or None for an unknown extract."""
+    if extract == ORDER_UPDATES_EXTRACT:
+        return T.StructType([T.StructField(c, T.StringType(), True) for c in ORDERS.columns])
+    for t in LOAD_ORDER:
+        if t.extract == extract:
+            return t.schema
+    return None
+
+
+def read_extract_raw(spark: SparkSession, source: str, extract: str, infer: bool = False) -> DataFrame:
+    """An extract as stored, read with its declared schema.
+
+    Columns are matched by name, so a missing column reads as NULL and a
+    stored type that cannot be read as the declared one fails the scan.
+    Giving the schema spares Spark a job that reads file footers to infer
+    it.  ``infer=True`` reads the file's own names and types instead.
+    """
+    schema = None if infer else declared_schema(extract)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(extract_path(source, extract))
 
 
 def bind_by_position(df: DataFrame, table: TableSpec) -> DataFrame:

@@ -175,7 +175,7 @@ class Warehouse(Mapping[str, DataFrame]):
         for t in LOAD_ORDER:
             names = t.columns
             if source is not None:
-                names = read_extract_raw(self.spark, source, t.extract).columns
+                names = read_extract_raw(self.spark, source, t.extract, infer=True).columns
                 if len(names) != len(t.columns):
                     raise LoadError(f"{t.extract}: {len(names)} columns, expected {len(t.columns)}")
             schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, t.schema.fields)])
