@@ -27,7 +27,8 @@ def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] | N
     in code-point order.  Exact repeats collapse.  Output columns keep the
     input order.  With ``cluster_by`` (one of the key columns) the rows are
     hash-partitioned on that column alone, which also satisfies the
-    grouping, so a later join on it needs no further shuffle.
+    grouping, so a later join on it needs no further shuffle; this gives up
+    the map-side combine, so use it only where no key repeats massively.
     """
     key = list(key)
     if cluster_by is not None:

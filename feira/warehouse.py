@@ -13,6 +13,8 @@ One load reads its extract once: the reduction to one row per key also
 counts the rows and flags bad values per key, and its result is checkpointed
 to the shared checkpoint folder, so the key checks, the reference checks
 and the upsert all read the reduced batch instead of the extract again.
+Batch totals and the rows written are observed metrics of those same
+passes, not extra jobs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,14 +149,20 @@ class Warehouse(Mapping[str, DataFrame]):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{directory}'")
         self.spark.catalog.refreshTable(qualified)
 
-    def publish(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as the complete new content of a table, then switch to it."""
+    def publish(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as the complete new content of a table, then switch to it.
+
+        Returns the number of rows written, observed during the write.
+        """
         t = spec(name)
         directory = self.location(t.name)
-        df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)]).write.parquet(directory)
+        written = Observation(f"publish-{t.name}-{uuid.uuid4().hex[:8]}")
+        typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
+        typed.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(directory)
         self._publish_dir(self.qualified(t.name), t.schema, directory, create=not self.exists(t.name))
         if self._models_published:
             self.register_models()
+        return int(written.get["rows"])
 
     # -- setup -------------------------------------------------------------
 
@@ -214,12 +222,14 @@ class Warehouse(Mapping[str, DataFrame]):
         t = spec(name)
         self.ensure_tables()
         batch = prepare_batch(extract.select(*t.columns), t)
-        counted = self._reduce_and_count(t, batch).checkpoint(eager=True)
-        totals = counted.agg(
+        seen = Observation(f"batch-{t.name}-{uuid.uuid4().hex[:8]}")
+        counted = self._reduce_and_count(t, batch).observe(
+            seen,
             F.coalesce(F.sum(_ROWS), F.lit(0)).alias("rows"),
             F.coalesce(F.sum(F.when(any_null(t.key), F.col(_ROWS))), F.lit(0)).alias("null_keys"),
             F.count_if(F.col(_BAD)).alias("bad"),
-        ).first()
+        ).checkpoint(eager=True)
+        totals = seen.get
         if totals["null_keys"]:
             raise LoadError(f"{t.name}: {totals['null_keys']} rows with a NULL key")
         if totals["bad"]:
@@ -229,8 +239,8 @@ class Warehouse(Mapping[str, DataFrame]):
             parent_key = spec(parent).key[0]
             if not orphan_rows(reduced, column, self[parent], parent_key).isEmpty():
                 raise LoadError(f"{t.name}.{column}: values without a row in {parent}")
-        self.publish(t.name, upsert(self[t.name], reduced, t.key))
-        return LoadResult(t.name, int(totals["rows"]), self[t.name].count(), "loaded")
+        final_rows = self.publish(t.name, upsert(self[t.name], reduced, t.key))
+        return LoadResult(t.name, int(totals["rows"]), final_rows, "loaded")
 
     def ingest(self, source: str, reader: Callable[[SparkSession, str, TableSpec], DataFrame] = read_extract,
                tables: Iterable[str] | None = None) -> DataFrame:
