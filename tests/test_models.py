@@ -47,3 +47,22 @@ def test_free_form_models_score_every_row(spark, small):
     assert rec.groupBy("customer_unique_id", "rank").count().where("count > 1").count() == 0
     rep = jobs.repurchase_propensity(spark, small)
     assert rep.select("customer_unique_id").distinct().count() == rep.count() > 0
+
+
+def test_delivery_time_model_matches_the_best_constant_on_later_orders(spark, medium):
+    p = jobs.delivery_time_model(spark, medium).toPandas()
+    train = p[(p.split == "train") & p.actual_days.notna()]
+    later = p[(p.split == "later") & p.actual_days.notna()]
+    assert len(later) > 0
+    model_mae = (later.predicted_days - later.actual_days).abs().mean()
+    median_mae = (later.actual_days - train.actual_days.median()).abs().mean()
+    assert model_mae <= 1.02 * median_mae
+
+
+def test_late_delivery_risk_ranks_later_orders(spark, medium):
+    p = jobs.late_delivery_risk_model(spark, medium).toPandas()
+    m = p[p.late.notna() & (p.purchased_at >= "2018-04-01")]
+    r = m.p_late.rank(method="average")
+    n1 = m.late.sum()
+    n0 = len(m) - n1
+    assert n1 > 0 and (r[m.late == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0) > 0.7
