@@ -36,6 +36,8 @@ def csv_text_scan(spark: SparkSession, path: str, multiline: bool = False) -> Da
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .csv(path)
@@ -57,6 +59,8 @@ def csv_typed_scan(spark: SparkSession, path: str, table: TableSpec,
         .option("enforceSchema", True)
         .option("escape", '"')
         .option("multiLine", ml)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
@@ -64,3 +68,17 @@ def csv_typed_scan(spark: SparkSession, path: str, table: TableSpec,
         .csv(path)
     )
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+
+
+def read_csv_extract(spark: SparkSession, source: str, table: TableSpec) -> DataFrame:
+    """The CSV extract of a typed table in folder ``source``, read strictly into its schema.
+
+    Pass it as the ``reader`` of ``Warehouse.ingest`` to load a folder of
+    CSV files instead of Parquet extracts.
+    """
+    return csv_typed_scan(spark, f"{source.rstrip('/')}/{table.csv_file}", table)
+
+
+def read_csv_text_extract(spark: SparkSession, source: str, table: TableSpec) -> DataFrame:
+    """The CSV extract of a typed table as all-text columns named by its header."""
+    return csv_text_scan(spark, f"{source.rstrip('/')}/{table.csv_file}", multiline=table.multiline)

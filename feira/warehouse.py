@@ -302,15 +302,19 @@ class Warehouse(Mapping[str, DataFrame]):
 
     # -- raw copies --------------------------------------------------------
 
-    def load_raw(self, source: str) -> DataFrame:
+    def load_raw(self, source: str,
+                 reader: Callable[[SparkSession, str, TableSpec], DataFrame] | None = None) -> DataFrame:
         """Replace the raw all-text copy of every extract, keeping every row.
 
         Raw tables live in their own database, apart from the typed tables.
+        ``reader`` reads one extract (default: the Parquet extract file).
         Returns table_name, row_count and column_count per raw table.
         """
         out = []
         for t in LOAD_ORDER:
-            text = as_text(read_extract_raw(self.spark, source, t.extract))
+            extract = (reader(self.spark, source, t) if reader is not None
+                       else read_extract_raw(self.spark, source, t.extract))
+            text = as_text(extract)
             qualified = f"`{self.raw_database}`.`{t.name}`"
             directory = f"{self.root}/_raw/{t.name}/{_version_name()}"
             text.write.parquet(directory)

@@ -224,3 +224,28 @@ def test_extract_reader_binds_to_declared_types(spark, small):
     assert dict(df.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     assert os.path.exists(f"{small}/purchase_orders.parquet")
     assert isinstance(read_extract(spark, small, "order_items").first().price, Decimal)
+
+
+def test_csv_extracts_load_like_parquet_extracts(spark, tmp_path, small):
+    from feira.catalog import LOAD_ORDER
+    from feira.sources.csv import read_csv_extract, read_csv_text_extract
+    from feira.warehouse import as_text
+
+    folder = str(tmp_path / "csv")
+    for t in LOAD_ORDER:
+        text = as_text(read_extract(spark, small, t))
+        (text.coalesce(1).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder}/{t.csv_file}"))
+    from_csv = fresh_warehouse(spark)
+    audit_csv = {r.table_name: (r.staged_rows, r.final_rows, r.status)
+                 for r in from_csv.ingest(folder, reader=read_csv_extract).collect()}
+    from_parquet = fresh_warehouse(spark)
+    audit_parquet = {r.table_name: (r.staged_rows, r.final_rows, r.status)
+                     for r in from_parquet.ingest(small).collect()}
+    assert audit_csv == audit_parquet
+    for t in LOAD_ORDER:
+        assert sorted(map(tuple, from_csv[t.name].collect()), key=repr) == \
+            sorted(map(tuple, from_parquet[t.name].collect()), key=repr), t.name
+    raw = {r.table_name: r.row_count for r in from_csv.load_raw(folder, reader=read_csv_text_extract).collect()}
+    assert raw == {t: audit_parquet[t][0] for t in raw}
