@@ -13,8 +13,9 @@ One load reads its extract once: the reduction to one row per key also
 counts the rows and flags bad values per key, and its result is checkpointed
 to the shared checkpoint folder, so the key checks, the reference checks
 and the upsert all read the reduced batch instead of the extract again.
-Batch totals and the rows written are observed metrics of those same
-passes, not extra jobs.
+(Observed metrics would save the two small counting jobs, but once used
+they make the session unserialisable for Spark ML models applied later in
+the same session, so plain aggregates are used.)
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,17 +153,18 @@ class Warehouse(Mapping[str, DataFrame]):
     def publish(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the complete new content of a table, then switch to it.
 
-        Returns the number of rows written, observed during the write.
+        Returns the number of rows written (counted from the new files'
+        metadata).
         """
         t = spec(name)
         directory = self.location(t.name)
-        written = Observation(f"publish-{t.name}-{uuid.uuid4().hex[:8]}")
         typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
-        typed.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(directory)
+        typed.write.parquet(directory)
+        rows = self.spark.read.schema(t.schema).parquet(directory).count()
         self._publish_dir(self.qualified(t.name), t.schema, directory, create=not self.exists(t.name))
         if self._models_published:
             self.register_models()
-        return int(written.get["rows"])
+        return rows
 
     # -- setup -------------------------------------------------------------
 
@@ -222,14 +224,12 @@ class Warehouse(Mapping[str, DataFrame]):
         t = spec(name)
         self.ensure_tables()
         batch = prepare_batch(extract.select(*t.columns), t)
-        seen = Observation(f"batch-{t.name}-{uuid.uuid4().hex[:8]}")
-        counted = self._reduce_and_count(t, batch).observe(
-            seen,
+        counted = self._reduce_and_count(t, batch).checkpoint(eager=True)
+        totals = counted.agg(
             F.coalesce(F.sum(_ROWS), F.lit(0)).alias("rows"),
             F.coalesce(F.sum(F.when(any_null(t.key), F.col(_ROWS))), F.lit(0)).alias("null_keys"),
             F.count_if(F.col(_BAD)).alias("bad"),
-        ).checkpoint(eager=True)
-        totals = seen.get
+        ).first()
         if totals["null_keys"]:
             raise LoadError(f"{t.name}: {totals['null_keys']} rows with a NULL key")
         if totals["bad"]:
