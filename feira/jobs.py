@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .catalog import EXTRACT_NAMES, spec
 from .operators import history
+from .operators.keyed import greatest_per_key
 from .plans import incremental, keys, marts, models, profiling, quality, reports, staging, updates
 from .plans.tables import loaded_tables
 from .sources.extracts import read_extract, read_extract_raw, read_order_updates
@@ -399,3 +400,11 @@ def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
 def repurchase_propensity(spark: SparkSession, source: str) -> DataFrame:
     """Chance that each person orders again within 90 days of their latest purchase."""
     return models.repurchase_propensity(loaded_tables(spark, source))
+
+
+# -- keyed operators -------------------------------------------------------
+
+def dedup_by_key(spark: SparkSession, source: str) -> DataFrame:
+    """The order items extract cut to one row per (order_id, order_item_id), greatest row kept."""
+    items = read_extract(spark, source, "order_items")
+    return greatest_per_key(items, spec("order_items").key)

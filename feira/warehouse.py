@@ -116,8 +116,8 @@ class Warehouse(Mapping[str, DataFrame]):
         self.database = database
         self.raw_database = f"{database}_raw"
         self._models_published = False
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.raw_database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog/typed'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.raw_database}` LOCATION '{self.root}/_catalog/raw'")
 
     # -- catalogue ---------------------------------------------------------
 
