@@ -408,3 +408,13 @@ def dedup_by_key(spark: SparkSession, source: str) -> DataFrame:
     """The order items extract cut to one row per (order_id, order_item_id), greatest row kept."""
     items = read_extract(spark, source, "order_items")
     return greatest_per_key(items, spec("order_items").key)
+
+
+def review_comment_rate_by_score(spark: SparkSession, source: str) -> DataFrame:
+    """How often reviews carry a title or a message, per score."""
+    return reports.review_comment_rate_by_score(loaded_tables(spark, source))
+
+
+def order_status_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per stored status with item, payment and delivery-time coverage."""
+    return reports.order_status_breakdown(loaded_tables(spark, source))

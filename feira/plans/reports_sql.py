@@ -194,3 +194,23 @@ WITH u AS (
   FROM order_updates)
 SELECT * FROM u WHERE reason IS NOT NULL
 """
+
+REVIEW_COMMENT_RATE_BY_SCORE_SQL = STAGING_SQL + f"""
+, g AS (SELECT review_score, count(*) AS qty_reviews,
+               count(*) FILTER (WHERE comment_title IS NOT NULL AND trim(comment_title) <> '') AS qty_with_title,
+               count(*) FILTER (WHERE comment_message IS NOT NULL AND trim(comment_message) <> '') AS qty_with_message
+        FROM stg_reviews GROUP BY 1)
+SELECT review_score, qty_reviews, qty_with_title, qty_with_message,
+       {exact_ratio_sql('100 * qty_with_message', 'qty_reviews', 1)} AS pct_with_message
+FROM g
+"""
+
+ORDER_STATUS_BREAKDOWN_SQL = STAGING_SQL + """
+, g AS (
+  SELECT o.order_status, count(*) AS qty_orders,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM stg_order_items i WHERE i.order_id = o.order_id)) AS qty_with_items,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM stg_payments p WHERE p.order_id = o.order_id)) AS qty_with_payments,
+         count(o.delivered_customer_at) AS qty_with_delivery_time
+  FROM stg_orders o GROUP BY 1)
+SELECT *, qty_orders / sum(qty_orders) OVER () AS share FROM g
+"""

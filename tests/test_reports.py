@@ -28,6 +28,8 @@ REPORTS = {
     "payment_mix_by_type": reports_sql.PAYMENT_MIX_BY_TYPE_SQL,
     "freight_share_by_route": reports_sql.FREIGHT_SHARE_BY_ROUTE_SQL,
     "quarantine_order_updates": reports_sql.QUARANTINE_ORDER_UPDATES_SQL,
+    "review_comment_rate_by_score": reports_sql.REVIEW_COMMENT_RATE_BY_SCORE_SQL,
+    "order_status_breakdown": reports_sql.ORDER_STATUS_BREAKDOWN_SQL,
 }
 
 STAGING = ["stg_customers", "stg_orders", "stg_order_items", "stg_payments", "stg_reviews", "stg_products",
