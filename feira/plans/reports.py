@@ -375,13 +375,16 @@ def approx_heavy_hitter_products(tables: Tables, share: float = 0.01) -> DataFra
 def sampled_revenue_by_state(tables: Tables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Item revenue per customer state estimated from a Bernoulli sample of items.
 
-    Each item is kept independently with probability ``fraction`` before
-    the joins, so only the sample is shuffled; the same seed over the same
-    tables gives the same sample.
+    Each item is kept with probability ``fraction``, decided by a seeded
+    64-bit hash of its key: draws are independent across items, and the
+    same seed always selects the same items however the rows are
+    partitioned or recomputed.  Sampling happens before the joins, so only
+    the sample is shuffled.
     """
-    items = stg.stg_order_items(tables).select("order_id", "price").sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    resolution = 1_000_000
+    draw = F.pmod(F.xxhash64(F.lit(seed), "order_id", "order_item_id"), F.lit(resolution))
+    items = stg.stg_order_items(tables).where(draw < F.lit(int(round(fraction * resolution)))).select(
+        "order_id", "price")
     f = items.join(stg.stg_orders(tables).select("order_id", "customer_id"), "order_id").join(
         stg.stg_customers(tables).select("customer_id", "state"), "customer_id"
     )
@@ -389,45 +392,3 @@ def sampled_revenue_by_state(tables: Tables, fraction: float = 0.01, seed: int =
         F.count(F.lit(1)).alias("sampled_items"),
         (F.sum(F.col("price").cast("double")) / F.lit(fraction)).alias("est_revenue"),
     )
-
-
-def review_comment_rate_by_score(tables: Tables) -> DataFrame:
-    """How often reviews carry a title or a message, per review score.
-
-    Blank text (empty or only spaces) counts as no comment.
-    """
-    r = stg.stg_reviews(tables)
-    has_title = F.col("comment_title").isNotNull() & (F.trim("comment_title") != "")
-    has_message = F.col("comment_message").isNotNull() & (F.trim("comment_message") != "")
-    agg = r.groupBy("review_score").agg(
-        F.count(F.lit(1)).alias("qty_reviews"),
-        F.count_if(has_title).alias("qty_with_title"),
-        F.count_if(has_message).alias("qty_with_message"),
-    )
-    return agg.select(
-        "review_score", "qty_reviews", "qty_with_title", "qty_with_message",
-        percentage(F.col("qty_with_message"), F.col("qty_reviews"), 1).alias("pct_with_message"),
-    )
-
-
-def order_status_breakdown(tables: Tables) -> DataFrame:
-    """Orders per status as stored, with how many have items, payments and a delivery time.
-
-    Items and payments are reduced to distinct order ids before the joins,
-    so each join matches at most one row per order.
-    """
-    orders = stg.stg_orders(tables).select("order_id", "order_status", "delivered_customer_at")
-    with_items = stg.stg_order_items(tables).select("order_id").distinct().withColumn("has_items", F.lit(True))
-    with_pays = stg.stg_payments(tables).select("order_id").distinct().withColumn("has_payments", F.lit(True))
-    f = orders.join(with_items, "order_id", "left").join(with_pays, "order_id", "left")
-    agg = f.groupBy("order_status").agg(
-        F.count(F.lit(1)).alias("qty_orders"),
-        F.count_if(F.col("has_items")).alias("qty_with_items"),
-        F.count_if(F.col("has_payments")).alias("qty_with_payments"),
-        F.count("delivered_customer_at").alias("qty_with_delivery_time"),
-    )
-    total = F.sum("qty_orders").over(Window.partitionBy(F.lit(1)))
-    return agg.select(
-        "order_status", "qty_orders", "qty_with_items", "qty_with_payments", "qty_with_delivery_time",
-        (F.col("qty_orders").cast("double") / total).alias("share"),
-    )

@@ -78,3 +78,14 @@ def test_sample_is_repeatable_and_roughly_one_percent(spark, medium):
     assert a == b
     total = sum(r[1] for r in a)
     assert 5 <= total <= 100
+
+
+def test_sample_estimates_revenue_across_seeds(spark, medium):
+    from feira.plans import reports
+    from feira.plans.tables import loaded_tables
+
+    tables = loaded_tables(spark, medium)
+    sizes = [r.n for r in [reports.sampled_revenue_by_state(tables, fraction=0.5, seed=s)
+                           .agg(F.sum("sampled_items").alias("n")).first() for s in (1, 2)]]
+    total = tables["order_items"].count()
+    assert all(abs(n - total / 2) < 0.05 * total for n in sizes) and sizes[0] != sizes[1]
