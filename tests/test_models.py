@@ -66,3 +66,25 @@ def test_late_delivery_risk_ranks_later_orders(spark, medium):
     n1 = m.late.sum()
     n0 = len(m) - n1
     assert n1 > 0 and (r[m.late == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0) > 0.7
+
+
+def test_recommendations_beat_random_on_later_purchases(spark, medium):
+    from feira.plans import models
+    from feira.plans.models import CUTOFF
+
+    tables = loaded_tables(spark, medium)
+    cut = F.lit(CUTOFF).cast("timestamp_ntz")
+    early = dict(tables)
+    early["orders"] = tables["orders"].where(F.col("order_purchase_timestamp") < cut)
+    recs = models.product_recommendations(early).toPandas()
+    items = staging.stg_order_items(tables).select("order_id", "product_id")
+    later = (models._people_orders(tables).where(F.col("purchased_at") >= cut).join(items, "order_id")
+             .select("customer_unique_id", "product_id").distinct().toPandas())
+    people = set(recs.customer_unique_id) & set(later.customer_unique_id)
+    assert len(people) > 20
+    rec_sets = recs.groupby("customer_unique_id").product_id.apply(set)
+    later_sets = later.groupby("customer_unique_id").product_id.apply(set)
+    hit = sum(1 for p in people if rec_sets[p] & later_sets[p]) / len(people)
+    products = items.select("product_id").distinct().count()
+    random_hit = sum(min(1.0, 10 * len(later_sets[p]) / products) for p in people) / len(people)
+    assert hit >= 3 * random_hit
