@@ -39,9 +39,13 @@ class TableSpec:
     key: tuple[str, ...]
     references: dict[str, str] = field(default_factory=dict)
     fixed_width: dict[str, int] = field(default_factory=dict)
-    csv_file: str = ""
     multiline: bool = False
 
+    @property
+    def csv_file(self) -> str:
+        """File name of the table's CSV extract: the extract name with ``.csv``."""
+        return f"{self.extract}.csv"
+
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
@@ -63,7 +67,6 @@ CUSTOMERS = TableSpec(
     ),
     key=("customer_id",),
     fixed_width={"customer_state": 2},
-    csv_file="olist_customers_dataset.csv",
 )
 
 SELLERS = TableSpec(
@@ -77,7 +80,6 @@ SELLERS = TableSpec(
     ),
     key=("seller_id",),
     fixed_width={"seller_state": 2},
-    csv_file="olist_sellers_dataset.csv",
 )
 
 PRODUCTS = TableSpec(
@@ -95,7 +97,6 @@ PRODUCTS = TableSpec(
         ("product_width_cm", MONEY),
     ),
     key=("product_id",),
-    csv_file="olist_products_dataset.csv",
 )
 
 PRODUCTS_CATEGORY = TableSpec(
@@ -106,7 +107,6 @@ PRODUCTS_CATEGORY = TableSpec(
         ("product_category_name_english", STR),
     ),
     key=("product_category_name",),
-    csv_file="product_category_name_translation.csv",
 )
 
 ORDERS = TableSpec(
@@ -124,7 +124,6 @@ ORDERS = TableSpec(
     ),
     key=("order_id",),
     references={"customer_id": "customers"},
-    csv_file="olist_orders_dataset.csv",
 )
 
 ORDER_ITEMS = TableSpec(
@@ -141,7 +140,6 @@ ORDER_ITEMS = TableSpec(
     ),
     key=("order_id", "order_item_id"),
     references={"order_id": "orders"},
-    csv_file="olist_order_items_dataset.csv",
 )
 
 PAYMENTS = TableSpec(
@@ -156,7 +154,6 @@ PAYMENTS = TableSpec(
     ),
     key=("order_id", "payment_sequential"),
     references={"order_id": "orders"},
-    csv_file="olist_order_payments_dataset.csv",
 )
 
 REVIEWS = TableSpec(
@@ -173,7 +170,6 @@ REVIEWS = TableSpec(
     ),
     key=("review_id",),
     references={"order_id": "orders"},
-    csv_file="olist_order_reviews_dataset.csv",
     multiline=True,
 )
 

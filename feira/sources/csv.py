@@ -70,15 +70,21 @@ def csv_typed_scan(spark: SparkSession, path: str, table: TableSpec,
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
 
 
-def read_csv_extract(spark: SparkSession, source: str, table: TableSpec) -> DataFrame:
+def read_csv_extract(spark: SparkSession, source: str, table: TableSpec,
+                     file_names: dict[str, str] | None = None) -> DataFrame:
     """The CSV extract of a typed table in folder ``source``, read strictly into its schema.
 
-    Pass it as the ``reader`` of ``Warehouse.ingest`` to load a folder of
-    CSV files instead of Parquet extracts.
+    The file is ``<extract>.csv`` unless ``file_names`` maps the table name
+    to another file name.  Pass it (or a ``functools.partial`` with
+    ``file_names``) as the ``reader`` of ``Warehouse.ingest`` to load a
+    folder of CSV files instead of Parquet extracts.
     """
-    return csv_typed_scan(spark, f"{source.rstrip('/')}/{table.csv_file}", table)
+    name = (file_names or {}).get(table.name, table.csv_file)
+    return csv_typed_scan(spark, f"{source.rstrip('/')}/{name}", table)
 
 
-def read_csv_text_extract(spark: SparkSession, source: str, table: TableSpec) -> DataFrame:
+def read_csv_text_extract(spark: SparkSession, source: str, table: TableSpec,
+                          file_names: dict[str, str] | None = None) -> DataFrame:
     """The CSV extract of a typed table as all-text columns named by its header."""
-    return csv_text_scan(spark, f"{source.rstrip('/')}/{table.csv_file}", multiline=table.multiline)
+    name = (file_names or {}).get(table.name, table.csv_file)
+    return csv_text_scan(spark, f"{source.rstrip('/')}/{name}", multiline=table.multiline)
