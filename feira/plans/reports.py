@@ -188,15 +188,27 @@ def order_payment_reconciliation(tables: Tables) -> DataFrame:
 
 
 def monthly_revenue_by_category(tables: Tables) -> DataFrame:
-    """Monthly item revenue and volume per English product category, every status."""
+    """Monthly item revenue and volume per English product category, every status.
+
+    Items are summed per (order, product) on the order_id partitioning of
+    the order join, then given their category; a second pre-aggregate per
+    (order, month, category) turns the distinct order count into a plain
+    count, so no distinct aggregate is needed.
+    """
     f = _items_with_orders(tables).select("order_id", "product_id", "price", "purchased_at")
+    per_product = f.groupBy("order_id", "product_id", month_start("purchased_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("qty_items"), F.sum("price").alias("revenue")
+    )
     products = stg.stg_products(tables).select("product_id", "category_name")
     cats = stg.stg_product_category(tables)
-    f = f.join(products, on="product_id", how="left").join(cats, on="category_name", how="left")
-    return f.groupBy(month_start("purchased_at").alias("month"), "category_name_english").agg(
-        F.count_distinct("order_id").alias("qty_orders"),
-        F.count(F.lit(1)).alias("qty_items"),
-        F.sum("price").cast("decimal(28,2)").alias("revenue"),
+    named = per_product.join(products, on="product_id", how="left").join(cats, on="category_name", how="left")
+    per_order = named.groupBy("order_id", "month", "category_name_english").agg(
+        F.sum("qty_items").alias("qty_items"), F.sum("revenue").alias("revenue")
+    )
+    return per_order.groupBy("month", "category_name_english").agg(
+        F.count(F.lit(1)).alias("qty_orders"),
+        F.sum("qty_items").alias("qty_items"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     )
 
 
