@@ -6,10 +6,12 @@ less.  Both fingerprints enumerate a Hamming ball of half that radius around eac
 half, so they meet in a table entry, and complete distances are verified there.
 
 Documents with equal fingerprints are one entry, whatever their number.  Table
-entries with few fingerprints are compared directly.  The fingerprints of crowded
-entries (large groups of near copies) enumerate a ball around the whole
-fingerprint instead: all that meet there are within the distance, so they are
-linked to one of them and never compared pairwise.  No link is lost either way.
+entries with few fingerprints are compared directly.  In crowded entries, as large
+groups of near copies make them, fingerprints are first linked to a neighbour in a
+small ball around the whole fingerprint, and then only those not yet connected are
+compared.  In huge entries a larger ball does all the work: the fingerprints that
+meet there are within the distance, so they are linked to one of them and never
+compared.  No connection is lost in any of these ways.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from ..checkpoints import ensure_checkpoint_dir
 from .components import connected_components
 from .fingerprints import simhash_column
 
-#: Table entries with up to so many fingerprints are compared pairwise.
+#: Table entries with up to so many fingerprints are compared directly.
 SMALL_ENTRY = 16
 
+#: Those with up to so many, after linking close neighbours.
+CROWDED_ENTRY = 1024
+
 
 def _ball(bits: int, radius: int) -> Column:
     """All bit masks over ``bits`` bits with up to ``radius`` bits set."""
@@ -54,21 +59,40 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .checkpoint()
     )
 
-    small = entries.where(F.col("size") <= SMALL_ENTRY)
-    one, other = small.select("key", value.alias("a")), small.select("key", value.alias("b"))
+    crowded = entries.where(F.col("size") > SMALL_ENTRY)
+    close = _meetings(crowded.select(value).distinct(), 2 * min(max_distance // 2, 1)).checkpoint()
+    roots = connected_components(close)
+    partly = crowded.where(F.col("size") <= CROWDED_ENTRY).join(roots, value == F.col("node"), "left")
+    comparable = (
+        entries.where(F.col("size") <= SMALL_ENTRY)
+        .select("key", value, value.alias("root"))
+        .unionByName(partly.select("key", value, F.coalesce("root", "fingerprint").alias("root")))
+    )
+    one = comparable.select("key", value.alias("a"), F.col("root").alias("root_a"))
+    other = comparable.select("key", value.alias("b"), F.col("root").alias("root_b"))
     near = one.join(other, "key").where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+        (F.col("root_a") < F.col("root_b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
+    huge = entries.where(F.col("size") > CROWDED_ENTRY).select(value).distinct()
+    return near.select("a", "b").unionByName(close).unionByName(_meetings(huge, max_distance)).distinct()
+
+
+def _meetings(fingerprints: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect all fingerprints at most ``distance`` bits apart, without comparing pairs.
 
-    # Two fingerprints d apart have a value between them, d // 2 bits from one and the rest from the other.
-    crowded = entries.where(F.col("size") > SMALL_ENTRY).select(value).distinct()
-    within = F.bit_count(value.bitwiseXOR(F.col("between"))) <= max_distance // 2
-    meetings = crowded.select(
-        value, F.explode(F.transform(_ball(64, -(-max_distance // 2)), lambda m: value.bitwiseXOR(m))).alias("between")
-    ).withColumn("centre", F.min(F.when(within, value)).over(Window.partitionBy("between")))
-    return near.select("a", "b").unionByName(
-        meetings.where("centre <> fingerprint").select(F.col("centre").alias("a"), value.alias("b"))
-    ).distinct()
+    Two such fingerprints have a value between them, half the distance from one and
+    the rest from the other.  Every value links those around it to one centre.
+    """
+    value = F.col("fingerprint")
+    within = F.bit_count(value.bitwiseXOR(F.col("between"))) <= distance // 2
+    around = F.explode(F.transform(_ball(64, -(-distance // 2)), lambda m: value.bitwiseXOR(m)))
+    return (
+        fingerprints.select(value, around.alias("between"))
+        .withColumn("centre", F.min(F.when(within, value)).over(Window.partitionBy("between")))
+        .where("centre <> fingerprint")
+        .select(F.col("centre").alias("a"), value.alias("b"))
+        .distinct()
+    )
 
 
 def simhash_groups(
