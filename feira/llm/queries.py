@@ -14,6 +14,7 @@ from .license_texts import scan_licenses
 from .personal_data import STRICT, find_personal_data
 from .piece_codec import round_trip_digests
 from .quality_lines import judge_quality
+from .repeated_passages import repeated_passages
 from .simhash_groups import simhash_groups
 from .toxicity import learn_grammar, score_toxicity
 from .url_templates import judge_urls
@@ -73,6 +74,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that near-duplicate one in another document."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; a quarter of the documents is held out from learning."""
     docs = table(spark, folder, "documents")
