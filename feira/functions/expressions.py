@@ -22,8 +22,13 @@ def col(c: str | Column) -> Column:
 
 
 def elapsed_micros(start: str | Column, end: str | Column) -> Column:
-    """Signed microseconds from ``start`` to ``end`` of zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Signed microseconds from ``start`` to ``end`` of zone-less timestamps.
+
+    The difference of two zone-less times is an interval, so clock changes of the
+    session's time zone play no part.
+    """
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:

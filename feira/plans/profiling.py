@@ -14,35 +14,46 @@ from ..functions.text import normal_city
 def column_profile(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Row, NULL and distinct counts and text lengths for every column of every extract.
 
-    Every row is unpivoted into (table, column, value-as-text) cells and the
-    cells are counted per distinct value with a partial aggregate, then per
-    column: two shuffles for all tables together.  Casting to text keeps
-    values distinct (one text form per value of a type).  Lengths are NULL
-    for non-text columns.
+    Every row is unpivoted into (table, column, value) cells and the cells are
+    counted per distinct value with a partial aggregate, then per column: two
+    shuffles for all tables together.  Long values travel as digests.  Casting to
+    text keeps values distinct (one text form per value of a type).  Lengths are
+    NULL for non-text columns.  Columns of an empty extract have zero counts.
     """
-    cells = None
+    cells, names = None, []
     for table, df in extracts.items():
         entries = []
         for f in df.schema.fields:
-            c = F.col(f"`{f.name}`")
-            is_text = isinstance(f.dataType, T.StringType)
+            names.append((table, f.name))
+            v = F.col(f"`{f.name}`").cast("string")
             entries.append(F.struct(
                 F.lit(f.name).alias("column_name"),
-                c.cast("string").alias("v"),
-                F.lit(is_text).alias("is_text"),
+                F.when(F.length(v) > 64, F.sha2(v, 256)).otherwise(v).alias("v"),
+                F.when(F.lit(isinstance(f.dataType, T.StringType)), F.length(v)).alias("length"),
             ))
         part = df.select(F.lit(table).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
-            "table_name", "e.column_name", "e.v", "e.is_text"
+            "table_name", "e.column_name", "e.v", "e.length"
         )
         cells = part if cells is None else cells.unionByName(part)
-    per_value = cells.groupBy("table_name", "column_name", "v", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    length = F.when(F.col("is_text"), F.length("v"))
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").cast("long").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-        F.count("v").alias("distinct_count"),
-        F.min(length).cast("int").alias("min_length"),
-        F.max(length).cast("int").alias("max_length"),
+    if cells is None:
+        raise ValueError("no extracts to profile")
+    per_value = cells.groupBy("table_name", "column_name", "v", "length").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
+        F.count("v").alias("values"),
+        F.min("length").cast("int").alias("min_length"),
+        F.max("length").cast("int").alias("max_length"),
+    )
+    columns = cells.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    return columns.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("n", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("nulls", F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce("values", F.lit(0)).cast("long").alias("distinct_count"),
+        "min_length",
+        "max_length",
     )
 
 

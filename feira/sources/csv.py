@@ -11,7 +11,7 @@ quoted line breaks are allowed when a table is read in multi-line mode
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,7 +67,17 @@ def csv_typed_scan(spark: SparkSession, path: str, table: TableSpec,
         .option("columnPruning", False)
         .csv(path)
     )
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    return text.select(*[_fitting(f).alias(f.name) for f in table.schema.fields])
+
+
+def _fitting(field: T.StructField) -> Column:
+    """The text cast to its type; a number with more decimals than the type holds fails."""
+    value = F.col(field.name).cast(field.dataType)
+    if not isinstance(field.dataType, T.DecimalType):
+        return value
+    wide = F.col(field.name).cast(T.DecimalType(38, 18))
+    message = F.concat(F.lit(f"{field.name}: too many decimals in "), F.col(field.name))
+    return F.when(wide != value, F.raise_error(message).cast(field.dataType)).otherwise(value)
 
 
 def read_csv_extract(spark: SparkSession, source: str, table: TableSpec,

@@ -25,11 +25,13 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .catalog import LOAD_ORDER, TABLES, TableSpec, dependants, spec
+from .checkpoints import ensure_checkpoint_dir
 from .operators.keyed import any_null, orphan_rows, upsert
 from .plans import marts, staging
 from .plans.tables import batch_violation, prepare_batch
@@ -37,7 +39,14 @@ from .sources.extracts import read_extract, read_extract_raw
 
 
 class LoadError(RuntimeError):
-    """A batch that the typed table rejects; the table keeps its old rows."""
+    """A batch that the typed table rejects; the table keeps its old rows.
+
+    ``staged_rows`` is the number of rows read before the rejection, if known.
+    """
+
+    def __init__(self, message: str, staged_rows: int | None = None):
+        super().__init__(message)
+        self.staged_rows = staged_rows
 
 
 @dataclass(frozen=True)
@@ -69,6 +78,12 @@ MODEL_COUNTS_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("directory", T.StringType()),
+    T.StructField("published_at", T.LongType()),
+])
+
 RAW_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -89,18 +104,11 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text: times as ``YYYY-MM-DD HH:MM:SS``, numbers in plain form."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        elif isinstance(f.dataType, T.DateType):
-            c = F.date_format(c, "yyyy-MM-dd")
-        else:
-            c = c.cast("string")
-        out.append(c.alias(f.name))
-    return df.select(*out)
+    """Every column as text: times as ``YYYY-MM-DD HH:MM:SS``, numbers in plain form.
+
+    Casting keeps zone-less times as they are, whatever the session's time zone.
+    """
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -108,6 +116,10 @@ class Warehouse(Mapping[str, DataFrame]):
 
     As a mapping it gives each published table by name, so the staging
     models and marts run over it exactly as over ``LoadedTables``.
+
+    Every publication is recorded in the warehouse folder once its checks have
+    passed.  Opening the folder, in this session or another, registers the last
+    recorded version of each table; files of an interrupted load do not count.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "feira"):
@@ -118,6 +130,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self._models_published = False
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog/typed'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.raw_database}` LOCATION '{self.root}/_catalog/raw'")
+        self._register_published()
 
     # -- catalogue ---------------------------------------------------------
 
@@ -142,6 +155,24 @@ class Warehouse(Mapping[str, DataFrame]):
     def location(self, name: str) -> str:
         return f"{self.root}/{spec(name).name}/{_version_name()}"
 
+    def _record(self, name: str, directory: str) -> None:
+        row = [(name, directory, time.time_ns())]
+        self.spark.createDataFrame(row, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+
+    def _register_published(self) -> None:
+        """Register the last recorded version of each table that the catalogue lacks."""
+        try:
+            records = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{self.root}/_published")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing was published here yet
+                return
+            raise
+        last = records.groupBy("table_name").agg(F.max_by("directory", "published_at").alias("directory"))
+        for r in last.collect():  # one row per table
+            if not self.exists(r["table_name"]):
+                schema = self.spark.read.parquet(r["directory"]).schema
+                self._publish_dir(self.qualified(r["table_name"]), schema, r["directory"], create=True)
+
     def _publish_dir(self, qualified: str, schema: T.StructType, directory: str, create: bool) -> None:
         if create:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
@@ -161,6 +192,7 @@ class Warehouse(Mapping[str, DataFrame]):
         typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
         typed.write.parquet(directory)
         rows = self.spark.read.schema(t.schema).parquet(directory).count()
+        self._record(t.name, directory)
         self._publish_dir(self.qualified(t.name), t.schema, directory, create=not self.exists(t.name))
         if self._models_published:
             self.register_models()
@@ -169,6 +201,9 @@ class Warehouse(Mapping[str, DataFrame]):
     # -- setup -------------------------------------------------------------
 
     def drop_models(self) -> None:
+        """Drop the models that this warehouse published; those of others stay."""
+        if not self._models_published:
+            return
         for name in list(staging.STAGING_MODELS) + list(marts.MARTS):
             self.spark.catalog.dropTempView(name)
         self._models_published = False
@@ -189,16 +224,22 @@ class Warehouse(Mapping[str, DataFrame]):
                 if len(names) != len(t.columns):
                     raise LoadError(f"{t.extract}: {len(names)} columns, expected {len(t.columns)}")
             schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, t.schema.fields)])
-            directory = self.location(t.name)
-            self.spark.createDataFrame([], schema).write.parquet(directory)
-            self._publish_dir(self.qualified(t.name), schema, directory, create=True)
+            self._create_empty(t, schema)
             for i, f in enumerate(self[t.name].schema.fields, start=1):
                 layout.append((t.name, f.name, i, f.dataType.simpleString(), t.columns[i - 1] in t.key))
         return self.spark.createDataFrame(layout, LAYOUT_SCHEMA)
 
+    def _create_empty(self, table: TableSpec, schema: T.StructType) -> None:
+        directory = self.location(table.name)
+        self.spark.createDataFrame([], schema).write.parquet(directory)
+        self._record(table.name, directory)
+        self._publish_dir(self.qualified(table.name), schema, directory, create=True)
+
     def ensure_tables(self) -> None:
-        if not all(self.exists(t.name) for t in LOAD_ORDER):
-            self.create_tables()
+        """Create the tables that are missing, empty; the others keep their rows."""
+        for t in LOAD_ORDER:
+            if not self.exists(t.name):
+                self._create_empty(t, t.schema)
 
     # -- loading -----------------------------------------------------------
 
@@ -231,14 +272,14 @@ class Warehouse(Mapping[str, DataFrame]):
             F.count_if(F.col(_BAD)).alias("bad"),
         ).first()
         if totals["null_keys"]:
-            raise LoadError(f"{t.name}: {totals['null_keys']} rows with a NULL key")
+            raise LoadError(f"{t.name}: {totals['null_keys']} rows with a NULL key", int(totals["rows"]))
         if totals["bad"]:
-            raise LoadError(f"{t.name}: {totals['bad']} keys with an over-long fixed-width value")
+            raise LoadError(f"{t.name}: {totals['bad']} keys with an over-long fixed-width value", int(totals["rows"]))
         reduced = counted.select(*t.columns)
         for column, parent in t.references.items():
             parent_key = spec(parent).key[0]
             if not orphan_rows(reduced, column, self[parent], parent_key).isEmpty():
-                raise LoadError(f"{t.name}.{column}: values without a row in {parent}")
+                raise LoadError(f"{t.name}.{column}: values without a row in {parent}", int(totals["rows"]))
         final_rows = self.publish(t.name, upsert(self[t.name], reduced, t.key))
         return LoadResult(t.name, int(totals["rows"]), final_rows, "loaded")
 
@@ -262,7 +303,8 @@ class Warehouse(Mapping[str, DataFrame]):
             try:
                 results.append(self.upsert(t.name, reader(self.spark, source, t)))
             except Exception as exc:  # any failure of one table leaves it unchanged
-                results.append(LoadResult(t.name, None, self[t.name].count(), "failed", str(exc)[:500]))
+                read = getattr(exc, "staged_rows", None)
+                results.append(LoadResult(t.name, read, self[t.name].count(), "failed", str(exc)[:500]))
                 blocked |= dependants(t.name)
         self.last_results = results
         return self.spark.createDataFrame(
@@ -343,19 +385,8 @@ class Warehouse(Mapping[str, DataFrame]):
 
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
-
-    The checkpoint folder is the cluster's shared storage.  Only a local
-    session without one gets a private temporary folder.
-    """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="feira-")
-        spark.sparkContext.setCheckpointDir(base)
+    """A fresh folder under the session's shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 

@@ -45,8 +45,17 @@ def test_free_form_models_score_every_row(spark, small):
     assert days.count() == orders and days.where(F.col("predicted_days").isNull()).count() == 0
     rec = jobs.product_recommendations(spark, small)
     assert rec.groupBy("customer_unique_id", "rank").count().where("count > 1").count() == 0
-    rep = jobs.repurchase_propensity(spark, small)
-    assert rep.select("customer_unique_id").distinct().count() == rep.count() > 0
+
+
+def test_repurchase_scores_match_the_share_of_later_buyers(spark, medium):
+    from feira.plans.models import _purchase_histories
+
+    scored = jobs.repurchase_propensity(spark, medium).toPandas()
+    assert scored.customer_unique_id.is_unique and scored.p_repurchase.between(0, 1).all()
+    h = _purchase_histories(loaded_tables(spark, medium)).toPandas()
+    known = h[h.purchased_at <= h.purchased_at.max() - np.timedelta64(90, "D")]
+    share = ((known.next_purchase - known.purchased_at) <= np.timedelta64(90, "D")).mean()
+    assert abs(scored.p_repurchase.mean() - share) < 0.03
 
 
 def test_delivery_time_model_matches_the_best_constant_on_later_orders(spark, medium):
@@ -68,7 +77,7 @@ def test_late_delivery_risk_ranks_later_orders(spark, medium):
     assert n1 > 0 and (r[m.late == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0) > 0.7
 
 
-def test_recommendations_beat_random_on_later_purchases(spark, medium):
+def test_recommendations_match_the_bestsellers_on_later_purchases(spark, medium):
     from feira.plans import models
     from feira.plans.models import CUTOFF
 
@@ -85,6 +94,22 @@ def test_recommendations_beat_random_on_later_purchases(spark, medium):
     rec_sets = recs.groupby("customer_unique_id").product_id.apply(set)
     later_sets = later.groupby("customer_unique_id").product_id.apply(set)
     hit = sum(1 for p in people if rec_sets[p] & later_sets[p]) / len(people)
-    products = items.select("product_id").distinct().count()
-    random_hit = sum(min(1.0, 10 * len(later_sets[p]) / products) for p in people) / len(people)
-    assert hit >= 3 * random_hit
+    bestsellers = set(recs[recs["rank"] <= 10].product_id.value_counts().index[:10])
+    assert hit >= sum(1 for p in people if bestsellers & later_sets[p]) / len(people) - 0.01
+
+
+def test_a_buyer_of_all_bestsellers_gets_ten_others(spark, small):
+    from feira.plans import models
+
+    tables = dict(loaded_tables(spark, small))
+    recs = models.product_recommendations(tables).toPandas()
+    best = recs.product_id.value_counts().index[:10].tolist()
+    order = tables["orders"].where("customer_id IS NOT NULL").join(
+        tables["customers"].select("customer_id", "customer_unique_id"), "customer_id").orderBy("order_id").first()
+    sample = tables["order_items"].limit(1)
+    more = spark.createDataFrame([(i + 900, p) for i, p in enumerate(best)], "n int, best string").join(F.broadcast(sample)).select(
+        *[F.lit(order["order_id"]).alias(c) if c == "order_id" else F.col("n").alias(c) if c == "order_item_id"
+          else F.col("best").alias(c) if c == "product_id" else F.col(c) for c in sample.columns])
+    tables["order_items"] = tables["order_items"].unionByName(more)
+    got = models.product_recommendations(tables).where(F.col("customer_unique_id") == order["customer_unique_id"]).toPandas()
+    assert sorted(got["rank"]) == list(range(1, 11)) and not set(got.product_id) & set(best)
