@@ -155,9 +155,9 @@ class Warehouse(Mapping[str, DataFrame]):
     def location(self, name: str) -> str:
         return f"{self.root}/{spec(name).name}/{_version_name()}"
 
-    def _record(self, name: str, directory: str) -> None:
-        row = [(name, directory, time.time_ns())]
-        self.spark.createDataFrame(row, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+    def _record(self, directories: Mapping[str, str]) -> None:
+        rows = [(name, directory, time.time_ns()) for name, directory in directories.items()]
+        self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
 
     def _register_published(self) -> None:
         """Register the last recorded version of each table that the catalogue lacks."""
@@ -192,7 +192,7 @@ class Warehouse(Mapping[str, DataFrame]):
         typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
         typed.write.parquet(directory)
         rows = self.spark.read.schema(t.schema).parquet(directory).count()
-        self._record(t.name, directory)
+        self._record({t.name: directory})
         self._publish_dir(self.qualified(t.name), t.schema, directory, create=not self.exists(t.name))
         if self._models_published:
             self.register_models()
@@ -216,7 +216,7 @@ class Warehouse(Mapping[str, DataFrame]):
         column: table_name, column_name, position, data_type, is_key.
         """
         self.drop_models()
-        layout = []
+        layout, created = [], {}
         for t in LOAD_ORDER:
             names = t.columns
             if source is not None:
@@ -224,22 +224,23 @@ class Warehouse(Mapping[str, DataFrame]):
                 if len(names) != len(t.columns):
                     raise LoadError(f"{t.extract}: {len(names)} columns, expected {len(t.columns)}")
             schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, t.schema.fields)])
-            self._create_empty(t, schema)
+            created[t.name] = self._create_empty(t, schema)
             for i, f in enumerate(self[t.name].schema.fields, start=1):
                 layout.append((t.name, f.name, i, f.dataType.simpleString(), t.columns[i - 1] in t.key))
+        self._record(created)
         return self.spark.createDataFrame(layout, LAYOUT_SCHEMA)
 
-    def _create_empty(self, table: TableSpec, schema: T.StructType) -> None:
+    def _create_empty(self, table: TableSpec, schema: T.StructType) -> str:
         directory = self.location(table.name)
         self.spark.createDataFrame([], schema).write.parquet(directory)
-        self._record(table.name, directory)
         self._publish_dir(self.qualified(table.name), schema, directory, create=True)
+        return directory
 
     def ensure_tables(self) -> None:
         """Create the tables that are missing, empty; the others keep their rows."""
-        for t in LOAD_ORDER:
-            if not self.exists(t.name):
-                self._create_empty(t, t.schema)
+        created = {t.name: self._create_empty(t, t.schema) for t in LOAD_ORDER if not self.exists(t.name)}
+        if created:
+            self._record(created)
 
     # -- loading -----------------------------------------------------------
 
