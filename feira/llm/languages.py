@@ -159,7 +159,7 @@ def learn_languages(
 class _Scorer:
     """Log probabilities of words, remembered within a worker."""
 
-    LIMIT = 500_000
+    LIMIT = 300_000
 
     def __init__(self, model: LanguageModel) -> None:
         self.model, self.lattice = model, PieceLattice(model.pieces)

@@ -28,8 +28,9 @@ from .texts import text_function, with_fields
 
 SPACE = "▁"
 
-#: Remembered words per worker process; beyond that, the memory starts anew.
-REMEMBERED_WORDS = 500_000
+#: Remembered words, and pairs of pieces, per worker process; beyond that, the memory starts anew.
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 250_000
 
 
 class PieceCodec:
@@ -75,6 +76,8 @@ class PieceCodec:
         """Whether two pieces stay apart, as they are, when their joined text is merged anew."""
         key = left + "\n" + right
         if (known := self._together.get(key)) is None:
+            if len(self._together) >= REMEMBERED_PAIRS:
+                self._together.clear()
             known = self._together[key] = self.merged(left + right) == ([left, right] if left else [right])
         return known
 
