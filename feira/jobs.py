@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .catalog import EXTRACT_NAMES, spec
 from .operators import history
 from .operators.keyed import greatest_per_key
-from .plans import incremental, keys, marts, models, profiling, quality, reports, staging, updates
+from .plans import facts, incremental, keys, marts, models, profiling, quality, reports, staging, updates
+from .plans.raw_staging import model_columns
 from .plans.tables import loaded_tables
 from .sources.extracts import read_extract, read_extract_raw, read_order_updates
 from .warehouse import LoadError, Warehouse, fresh_warehouse, scratch_root
@@ -343,9 +344,11 @@ def incremental_orders_per_customer(spark: SparkSession, source: str) -> DataFra
     marts.orders_per_customer(wh).write.parquet(stored_dir)
     stored = spark.read.parquet(stored_dir)
     old_orders = wh["orders"]
-    wh.apply_order_updates(read_order_updates(spark, source), strict=False)
+    batch = read_order_updates(spark, source)
+    wh.apply_order_updates(batch, strict=False)
     refreshed = incremental.refresh_orders_per_customer(
-        stored, wh["customers"], old_orders, wh["orders"], staging.stg_customers(wh), staging.stg_orders(wh)
+        stored, wh["customers"], old_orders.join(batch, "order_id", "left_semi"),
+        wh["orders"].join(batch, "order_id", "left_semi"), staging.stg_customers(wh), staging.stg_orders(wh)
     )
     out_dir = scratch_root(spark, "mart-orders-per-customer")
     refreshed.write.parquet(out_dir)
@@ -418,3 +421,44 @@ def review_comment_rate_by_score(spark: SparkSession, source: str) -> DataFrame:
 def order_status_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Orders per stored status with item, payment and delivery-time coverage."""
     return reports.order_status_breakdown(loaded_tables(spark, source))
+
+
+def seller_delivery_sla_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Share of each seller's items that reached the carrier late, per purchase month."""
+    return reports.seller_delivery_sla_by_month(loaded_tables(spark, source))
+
+
+def review_words_by_score(spark: SparkSession, source: str) -> DataFrame:
+    """Words of review messages with how many reviews use them and how many score low."""
+    return reports.review_words_by_score(loaded_tables(spark, source))
+
+
+def orders_in_transit_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Orders taken over, delivered and under way per customer state and day."""
+    return facts.orders_in_transit_by_day(loaded_tables(spark, source))
+
+
+def preview_delivery_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of the delivery performance mart that the order updates would change."""
+    return facts.preview_delivery_changes(loaded_tables(spark, source), read_order_updates(spark, source))
+
+
+# -- published results -----------------------------------------------------
+
+def order_facts(spark: SparkSession, source: str) -> DataFrame:
+    """The wide order table, published under its name."""
+    return fresh_warehouse(spark).publish_result("order_facts", facts.order_facts(loaded_tables(spark, source)))
+
+
+def run_models_with_checks(spark: SparkSession, source: str) -> DataFrame:
+    """Load the extracts, then publish and check the models; marts on failed models are skipped."""
+    wh = fresh_warehouse(spark)
+    wh.ingest(source)
+    return wh.run_models_with_checks()
+
+
+def stage_raw_dataset(spark: SparkSession, source: str) -> DataFrame:
+    """Columns of the staging models published over the raw text tables."""
+    wh = fresh_warehouse(spark)
+    wh.load_raw(source)
+    return model_columns(wh.stage_raw())

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value that occurs more than once, with its count."""
     return df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)

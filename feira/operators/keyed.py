@@ -19,20 +19,14 @@ from pyspark.sql import functions as F
 _BEST = "__best"
 
 
-def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None,
-                     cluster_by: str | None = None) -> DataFrame:
+def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the greatest by ``order`` (default: the other columns in order).
 
     Comparison is left to right; NULL is lower than any value; text compares
     in code-point order.  Exact repeats collapse.  Output columns keep the
-    input order.  With ``cluster_by`` (one of the key columns) the rows are
-    hash-partitioned on that column alone, which also satisfies the
-    grouping, so a later join on it needs no further shuffle; this gives up
-    the map-side combine, so use it only where no key repeats massively.
+    input order.
     """
     key = list(key)
-    if cluster_by is not None:
-        df = df.repartition(cluster_by)
     values = [c for c in df.columns if c not in key]
     order = list(order) if order is not None else values
     rest = [c for c in values if c not in order]
@@ -71,11 +65,6 @@ def any_null(columns: Sequence[str]) -> Column:
     return cond
 
 
-def null_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in any key column; a typed load rejects them."""
-    return df.where(any_null(key))
-
-
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent key.
 

@@ -20,8 +20,8 @@ def refresh_orders_per_customer(stored: DataFrame, customers: DataFrame, old_ord
                                 stg_orders: DataFrame) -> DataFrame:
     """The mart after the batch: untouched rows from ``stored``, touched people recomputed.
 
-    ``customers``, ``old_orders`` and ``new_orders`` are typed tables (orders
-    before and after the batch); ``stg_customers`` and ``stg_orders`` are the
+    ``customers`` is the typed table; ``old_orders`` and ``new_orders`` are the
+    batch's orders before and after it; ``stg_customers`` and ``stg_orders`` are the
     staging models over the tables after it.
     """
     people = touched_people(old_orders, new_orders, customers)

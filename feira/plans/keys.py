@@ -75,8 +75,8 @@ def key_violations_report(extracts: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_key_report(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Keys occurring in two or more rows: row count and number of distinct whole rows.
 
-    Rows are first counted per distinct whole row (NULL equals NULL), then
-    per key, so each shuffle carries one row per distinct version.
+    Rows are first counted per key and digest of the whole row (NULL equals
+    NULL), then per key, so each shuffle carries keys and digests, never texts.
     """
     parts: list[DataFrame] = []
     for name, df in extracts.items():
@@ -84,7 +84,9 @@ def duplicate_key_report(extracts: Mapping[str, DataFrame]) -> DataFrame:
         present = df
         for k in key:
             present = present.where(F.col(k).isNotNull())
-        versions = present.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+        texts = F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+        versions = present.groupBy(*key, F.sha2(F.to_json(texts), 256).alias("digest")).agg(
+            F.count(F.lit(1)).alias("n"))
         per_key = versions.groupBy(*key).agg(
             F.sum("n").cast("long").alias("row_count"), F.count(F.lit(1)).alias("version_count")
         )

@@ -171,3 +171,10 @@ MARTS = {
     "delivery_performance": delivery_performance,
     "revenue_per_seller": revenue_per_seller,
 }
+
+# The staging models that each mart reads.
+MART_INPUTS = {
+    "orders_per_customer": ("stg_customers", "stg_orders"),
+    "delivery_performance": ("stg_customers", "stg_orders"),
+    "revenue_per_seller": ("stg_order_items", "stg_orders", "stg_sellers"),
+}

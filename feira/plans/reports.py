@@ -23,6 +23,7 @@ from ..functions.expressions import (
     month_start,
     percentage,
 )
+from ..functions.text import plain_words
 from ..operators.ranking import top_k_per_group
 from . import staging as stg
 
@@ -236,6 +237,28 @@ def seller_shipping_sla(tables: Tables) -> DataFrame:
                       percentage(F.col("qty_late"), F.col("qty_items"), 1).alias("pct_late"))
 
 
+def seller_delivery_sla_by_month(tables: Tables) -> DataFrame:
+    """Per seller and purchase month, the share of items handed to the carrier after the shipping limit."""
+    f = _items_with_orders(tables).where(
+        F.col("shipping_limit_at").isNotNull() & F.col("delivered_carrier_at").isNotNull()
+    )
+    agg = f.groupBy("seller_id", month_start("purchased_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("qty_items"),
+        F.count_if(F.col("delivered_carrier_at") > F.col("shipping_limit_at")).alias("qty_late"),
+    )
+    return agg.withColumn("pct_late", percentage(F.col("qty_late"), F.col("qty_items"), 1))
+
+
+def review_words_by_score(tables: Tables) -> DataFrame:
+    """For each word of the review messages, how many reviews use it and how many of those score 1 or 2."""
+    r = stg.stg_reviews(tables).where(F.col("review_score").between(1, 5) & F.col("comment_message").isNotNull())
+    words = r.select("review_score", F.explode(plain_words(F.col("comment_message"))).alias("word"))
+    agg = words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("qty_reviews"), F.count_if(F.col("review_score") <= 2).alias("qty_low")
+    )
+    return agg.withColumn("pct_low", percentage(F.col("qty_low"), F.col("qty_reviews"), 1))
+
+
 def review_score_by_delivery_delay(tables: Tables) -> DataFrame:
     """Mean review score by whole days a delivery came before or after its estimate."""
     r = stg.stg_reviews(tables).where(F.col("review_score").between(1, 5)).select("order_id", "review_score")

@@ -214,3 +214,39 @@ ORDER_STATUS_BREAKDOWN_SQL = STAGING_SQL + """
   FROM stg_orders o GROUP BY 1)
 SELECT *, qty_orders / sum(qty_orders) OVER () AS share FROM g
 """
+
+SELLER_DELIVERY_SLA_BY_MONTH_SQL = STAGING_SQL + f"""
+, g AS (SELECT i.seller_id, {_MONTH.format('o.purchased_at')} AS month, count(*) AS qty_items,
+               count(*) FILTER (WHERE o.delivered_carrier_at > i.shipping_limit_at) AS qty_late
+        FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+        WHERE i.shipping_limit_at IS NOT NULL AND o.delivered_carrier_at IS NOT NULL GROUP BY 1, 2)
+SELECT seller_id, month, qty_items, qty_late, {exact_ratio_sql('100 * qty_late', 'qty_items', 1)} AS pct_late FROM g
+"""
+
+ORDERS_IN_TRANSIT_BY_DAY_SQL = STAGING_SQL + """
+, f AS (SELECT c.state, CAST(o.delivered_carrier_at AS DATE) AS a, CAST(o.delivered_customer_at AS DATE) AS b
+        FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+        WHERE o.delivered_carrier_at IS NOT NULL
+          AND NOT coalesce(o.delivered_customer_at < o.delivered_carrier_at, false)
+          AND NOT (coalesce(o.is_delivered, false) AND o.delivered_customer_at IS NULL)),
+d AS (SELECT DISTINCT state, day FROM (SELECT state, a AS day FROM f UNION ALL SELECT state, b FROM f WHERE b IS NOT NULL)),
+g AS (SELECT d.state, d.day, count(*) FILTER (WHERE f.a = d.day) AS qty_taken_over,
+             count(*) FILTER (WHERE f.b = d.day) AS qty_delivered,
+             count(*) FILTER (WHERE f.a <= d.day) - count(*) FILTER (WHERE f.b <= d.day) AS qty_in_transit
+      FROM d JOIN f ON d.state IS NOT DISTINCT FROM f.state GROUP BY 1, 2)
+SELECT * FROM g
+"""
+
+ORDER_FACTS_SQL = STAGING_SQL + """
+SELECT o.order_id, o.order_status, o.is_delivered, o.purchased_at, o.delivered_customer_at, o.estimated_delivery_at,
+       c.customer_unique_id, c.city, c.state,
+       (SELECT count(*) FROM stg_order_items i WHERE i.order_id = o.order_id) AS qty_items,
+       (SELECT count(DISTINCT seller_id) FROM stg_order_items i WHERE i.order_id = o.order_id) AS qty_sellers,
+       coalesce((SELECT sum(price) FROM stg_order_items i WHERE i.order_id = o.order_id), 0) AS price_total,
+       coalesce((SELECT sum(freight_value) FROM stg_order_items i WHERE i.order_id = o.order_id), 0) AS freight_total,
+       coalesce((SELECT sum(payment_value) FROM stg_payments p WHERE p.order_id = o.order_id), 0) AS payments_total,
+       (SELECT count(*) FROM stg_reviews r WHERE r.order_id = o.order_id) AS qty_reviews,
+       (SELECT avg(CAST(review_score AS DOUBLE)) FROM stg_reviews r
+        WHERE r.order_id = o.order_id AND review_score BETWEEN 1 AND 5) AS avg_review_score
+FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+"""

@@ -54,14 +54,6 @@ def valid_order_updates(updates: DataFrame, customer_ids: DataFrame) -> DataFram
     return greatest_per_key(typed_updates(valid), ORDERS.key)
 
 
-def strict_order_updates(updates: DataFrame, customer_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed, reduced batch and its rejected rows; a strict load fails if any row is rejected."""
-    reasoned = with_reason(updates, customer_ids)
-    rejected = reasoned.where(F.col("reason").isNotNull())
-    batch = greatest_per_key(typed_updates(reasoned.where(F.col("reason").isNull()).drop("reason")), ORDERS.key)
-    return batch, rejected
-
-
 def touched_people(old_orders: DataFrame, new_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """customer_unique_id of every person with a record on an old or new version of a changed order."""
     values = [c for c in ORDERS.columns if c != "order_id"]

@@ -67,10 +67,10 @@ def csv_typed_scan(spark: SparkSession, path: str, table: TableSpec,
         .option("columnPruning", False)
         .csv(path)
     )
-    return text.select(*[_fitting(f).alias(f.name) for f in table.schema.fields])
+    return text.select(*[fitting(f).alias(f.name) for f in table.schema.fields])
 
 
-def _fitting(field: T.StructField) -> Column:
+def fitting(field: T.StructField) -> Column:
     """The text cast to its type; a number with more decimals than the type holds fails."""
     value = F.col(field.name).cast(field.dataType)
     if not isinstance(field.dataType, T.DecimalType):

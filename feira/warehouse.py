@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,8 +32,11 @@ from pyspark.sql import types as T
 
 from .catalog import LOAD_ORDER, TABLES, TableSpec, dependants, spec
 from .checkpoints import ensure_checkpoint_dir
+from .operators.checks import Check, check_report
 from .operators.keyed import any_null, orphan_rows, upsert
 from .plans import marts, staging
+from .plans.quality import MART_CHECKS, STAGING_CHECKS
+from .plans.raw_staging import raw_staging_models
 from .plans.tables import batch_violation, prepare_batch
 from .sources.extracts import read_extract, read_extract_raw
 
@@ -84,6 +87,13 @@ PUBLISHED_SCHEMA = T.StructType([
     T.StructField("published_at", T.LongType()),
 ])
 
+MODEL_STATUS_SCHEMA = T.StructType([
+    T.StructField("model_name", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("qty_checks", T.IntegerType()),
+    T.StructField("qty_failed", T.IntegerType()),
+])
+
 RAW_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -127,7 +137,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.root = root.rstrip("/")
         self.database = database
         self.raw_database = f"{database}_raw"
-        self._models_published = False
+        self._models: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog/typed'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.raw_database}` LOCATION '{self.root}/_catalog/raw'")
         self._register_published()
@@ -169,9 +179,9 @@ class Warehouse(Mapping[str, DataFrame]):
             raise
         last = records.groupBy("table_name").agg(F.max_by("directory", "published_at").alias("directory"))
         for r in last.collect():  # one row per table
-            if not self.exists(r["table_name"]):
+            if not self.spark.catalog.tableExists(f"{self.database}.{r['table_name']}"):
                 schema = self.spark.read.parquet(r["directory"]).schema
-                self._publish_dir(self.qualified(r["table_name"]), schema, r["directory"], create=True)
+                self._publish_dir(f"`{self.database}`.`{r['table_name']}`", schema, r["directory"], create=True)
 
     def _publish_dir(self, qualified: str, schema: T.StructType, directory: str, create: bool) -> None:
         if create:
@@ -194,19 +204,17 @@ class Warehouse(Mapping[str, DataFrame]):
         rows = self.spark.read.schema(t.schema).parquet(directory).count()
         self._record({t.name: directory})
         self._publish_dir(self.qualified(t.name), t.schema, directory, create=not self.exists(t.name))
-        if self._models_published:
-            self.register_models()
+        if self._models:
+            self.register_models(self._models)
         return rows
 
     # -- setup -------------------------------------------------------------
 
     def drop_models(self) -> None:
         """Drop the models that this warehouse published; those of others stay."""
-        if not self._models_published:
-            return
-        for name in list(staging.STAGING_MODELS) + list(marts.MARTS):
+        for name in self._models:
             self.spark.catalog.dropTempView(name)
-        self._models_published = False
+        self._models = set()
 
     def create_tables(self, source: str | None = None) -> DataFrame:
         """Drop the models and (re)create the eight typed tables empty.
@@ -373,10 +381,12 @@ class Warehouse(Mapping[str, DataFrame]):
         out.update({name: build(self) for name, build in marts.MARTS.items()})
         return out
 
-    def register_models(self) -> None:
-        for name, df in self.models().items():
-            df.createOrReplaceTempView(name)
-        self._models_published = True
+    def register_models(self, names: Iterable[str] | None = None) -> None:
+        """Publish the named models (default: all) as views over the current tables."""
+        models = self.models()
+        for name in list(models if names is None else names):
+            models[name].createOrReplaceTempView(name)
+            self._models.add(name)
 
     def build_models(self) -> DataFrame:
         """Publish the eight staging models and three marts as views; count their rows."""
@@ -385,6 +395,53 @@ class Warehouse(Mapping[str, DataFrame]):
         return self.spark.createDataFrame(counts, MODEL_COUNTS_SCHEMA)
 
 
+    def run_models_with_checks(self) -> DataFrame:
+        """Publish and check the staging models, then each mart whose staging models all passed.
+
+        A mart that reads a failed model is skipped: it stays as an earlier run
+        published it.  Returns model_name, status (passed, failed or skipped),
+        qty_checks and qty_failed (checks, not rows; NULL when skipped).
+        """
+        models = self.models()
+        self.register_models(staging.STAGING_MODELS)
+        outcome = self._failed_checks(models, STAGING_CHECKS)
+        ready = [m for m, inputs in marts.MART_INPUTS.items() if not any(outcome[i][1] for i in inputs)]
+        self.register_models(ready)
+        if ready:
+            outcome |= self._failed_checks(models, [c for c in MART_CHECKS if c.relation in ready])
+        rows = []
+        for name in models:
+            checks, failed = outcome.get(name, (None, None))
+            rows.append((name, "skipped" if checks is None else "failed" if failed else "passed", checks, failed))
+        return self.spark.createDataFrame(rows, MODEL_STATUS_SCHEMA)
+
+    def _failed_checks(self, models: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[str, tuple[int, int]]:
+        """Per model, how many checks ran and how many failed; one row per model reaches the driver."""
+        counts = check_report(models, checks).groupBy("relation").agg(
+            F.count(F.lit(1)).alias("checks"), F.count_if(~F.col("passed")).alias("failed")
+        )
+        return {r["relation"]: (r["checks"], r["failed"]) for r in counts.collect()}
+
+    def publish_result(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a result beside the typed tables under its name, replacing an earlier one whole."""
+        if name in TABLES:
+            raise ValueError(f"{name} is a typed table")
+        directory = f"{self.root}/{name}/{_version_name()}"
+        df.write.parquet(directory)
+        self._record({name: directory})
+        qualified = f"`{self.database}`.`{name}`"
+        self._publish_dir(qualified, df.schema, directory, create=True)
+        return self.spark.table(qualified)
+
+    def stage_raw(self) -> dict[str, DataFrame]:
+        """Publish the staging models over the raw tables, as views named after the raw database."""
+        raw = {t.name: self.spark.table(f"`{self.raw_database}`.`{t.name}`") for t in LOAD_ORDER}
+        models = raw_staging_models(raw)
+        for name, df in models.items():
+            df.createOrReplaceTempView(f"{self.raw_database}_{name}")
+        return models
+
+
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

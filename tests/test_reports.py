@@ -29,6 +29,9 @@ REPORTS = {
     "freight_share_by_route": reports_sql.FREIGHT_SHARE_BY_ROUTE_SQL,
     "quarantine_order_updates": reports_sql.QUARANTINE_ORDER_UPDATES_SQL,
     "review_comment_rate_by_score": reports_sql.REVIEW_COMMENT_RATE_BY_SCORE_SQL,
+    "seller_delivery_sla_by_month": reports_sql.SELLER_DELIVERY_SLA_BY_MONTH_SQL,
+    "orders_in_transit_by_day": reports_sql.ORDERS_IN_TRANSIT_BY_DAY_SQL,
+    "order_facts": reports_sql.ORDER_FACTS_SQL,
     "order_status_breakdown": reports_sql.ORDER_STATUS_BREAKDOWN_SQL,
 }
 
