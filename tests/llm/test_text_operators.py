@@ -212,6 +212,24 @@ def test_compact_windows_cover_every_run_once():
             assert holding == [start + int(hashes[start:stop].argmin())]
 
 
+def test_self_repeating_texts_share_every_place():
+    """Two made-up texts hold one passage four and three times; every place is reported, not every combination."""
+    passage = [b"w%d" % i for i in range(60)]
+    filler = lambda name: [b"%s%d" % (name, i) for i in range(10)]
+    one = sum(([*passage, *filler(b"a%d-" % i)] for i in range(4)), [])
+    other = sum(([*filler(b"b%d-" % i), *passage] for i in range(3)), [])
+    starts = np.array([70 * i for i in range(4) for _ in range(3)])
+    shifts = np.array([10 + 70 * j for _ in range(4) for j in range(3)]) - starts
+    stops, other_starts = starts + 59, starts + shifts
+    words_in = lambda text, a, b: [text[i] for i in repeated_passages.places_within(a, b)]
+    found = repeated_passages.aligned_passages(
+        words_in(one, starts, stops), words_in(other, other_starts, other_starts + 59), shifts, starts, stops, 46, 0.8
+    )
+    assert {(r["first"], r["last"]) for r in found} == {(70 * i, 70 * i + 59) for i in range(4)}
+    assert {r["first"] + r["shift"] for r in found} == {10, 80, 150}
+    assert len(found) < 12 and all(r["similarity"] == 1.0 for r in found)
+
+
 def test_languages_on_held_out_documents(spark, model_file):
     rng = random.Random(4)
     stems = {"en": ["the", "ing", "and", "sh", "tion"], "de": ["sch", "ein", "ung", "ich", "der"]}
