@@ -1,9 +1,10 @@
 """Data-quality checks: each returns its violations, and passes when there are none.
 
 ``check_report`` turns a list of declared checks into one DataFrame with a
-row per check.  NULL checks on one relation are fused into a single
-aggregate pass; the other checks are one aggregate each, and Spark runs all
-of them as one job.  Only counts leave the executors.
+row per check.  A relation's NULL checks and its first uniqueness check share
+one pass: rows are counted per value, and those counts are added up.  The other
+checks are one aggregate each, and Spark runs all of them as one job.  Only
+counts leave the executors.
 """
 
 from __future__ import annotations
@@ -63,6 +64,30 @@ def _row(relation: str, column: str, kind: str, failures) -> DataFrame:
     )
 
 
+def _shared_pass(relation: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The report rows of NULL checks and at most one uniqueness check, from one scan of ``df``."""
+    unique = next((c for c in checks if c.kind == "unique"), None)
+    nulls = {f"n{i}": F.count_if(F.col(c.column).isNull()) for i, c in enumerate(checks) if c.kind == "not_null"}
+    if unique is None:
+        counts = df.agg(*[n.alias(name) for name, n in nulls.items()])
+    else:
+        per_value = df.groupBy(F.col(unique.column).alias("value")).agg(
+            F.count(F.lit(1)).alias("rows"), *[n.alias(name) for name, n in nulls.items()]
+        )
+        repeated = F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1)).alias(f"n{checks.index(unique)}")
+        counts = per_value.agg(repeated, *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nulls])
+    rows = F.array(*[
+        F.struct(
+            F.lit(relation).alias("relation"),
+            F.lit(c.column).alias("column_name"),
+            F.lit(c.kind).alias("check_name"),
+            F.col(f"n{i}").cast("long").alias("failures"),
+        )
+        for i, c in enumerate(checks)
+    ])
+    return counts.select(F.inline(rows))
+
+
 def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``relations``; one row per check.
 
@@ -70,30 +95,17 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     unique, orphan child rows for relationships and distinct values outside
     the list for accepted_values.  passed is failures = 0.
     """
-    parts: list[DataFrame] = []
-    by_relation: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.kind == "not_null":
-            by_relation.setdefault(c.relation, []).append(c)
-    for relation, cs in by_relation.items():
-        df = relations[relation]
-        fused = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"n{i}") for i, c in enumerate(cs)])
-        stacked = fused.select(
-            F.explode(F.array(*[
-                F.struct(F.lit(c.column).alias("column_name"), F.col(f"n{i}").alias("failures"))
-                for i, c in enumerate(cs)
-            ])).alias("r")
-        ).select(
-            F.lit(relation).alias("relation"),
-            F.col("r.column_name").alias("column_name"),
-            F.lit("not_null").alias("check_name"),
-            F.col("r.failures").cast("long").alias("failures"),
-        )
-        parts.append(stacked)
+    shared: dict[str, list[Check]] = {}
+    single: list[Check] = []
     for c in checks:
+        group = shared.setdefault(c.relation, [])
+        if c.kind == "not_null" or (c.kind == "unique" and all(g.kind != "unique" for g in group)):
+            group.append(c)
+        else:
+            single.append(c)
+    parts = [_shared_pass(relation, relations[relation], cs) for relation, cs in shared.items() if cs]
+    for c in single:
         df = relations[c.relation]
-        if c.kind == "not_null":
-            continue
         if c.kind == "unique":
             failures = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
         elif c.kind == "relationships":

@@ -17,6 +17,14 @@ def test_unique_counts_repeated_values_not_rows(spark):
     assert got == {"unique": (1, False), "not_null": (2, False)}
 
 
+def test_null_and_unique_checks_share_a_scan_and_accept_empty_tables(spark, small):
+    checks = [Check("t", "order_id", "unique"), Check("t", "order_id", "not_null"), Check("t", "customer_id", "not_null")]
+    orders = spark.read.parquet(f"{small}/orders.parquet")
+    plan = check_report({"t": orders}, checks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert [r.failures for r in check_report({"t": orders.where("false")}, checks).collect()] == [0, 0, 0]
+
+
 def test_accepted_values_counts_distinct_outsiders(spark):
     df = spark.createDataFrame([(0,), (0,), (6,), (5,), (None,)], "score int")
     row = check_report({"r": df}, [Check("r", "score", "accepted_values", values=(1, 2, 3, 4, 5))]).first()
