@@ -17,11 +17,13 @@ def test_unique_counts_repeated_values_not_rows(spark):
     assert got == {"unique": (1, False), "not_null": (2, False)}
 
 
-def test_null_and_unique_checks_share_a_scan_and_accept_empty_tables(spark, small):
+def test_null_and_unique_checks_share_a_scan_and_accept_empty_tables(spark, tmp_path):
     checks = [Check("t", "order_id", "unique"), Check("t", "order_id", "not_null"), Check("t", "customer_id", "not_null")]
-    orders = spark.read.parquet(f"{small}/orders.parquet")
+    spark.createDataFrame([("a", None), ("a", "x"), (None, "x")], "order_id string, customer_id string").write.parquet(f"{tmp_path}/t")
+    orders = spark.read.parquet(f"{tmp_path}/t")
     plan = check_report({"t": orders}, checks)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+    assert [r.failures for r in check_report({"t": orders}, checks).collect()] == [1, 1, 1]
     assert [r.failures for r in check_report({"t": orders.where("false")}, checks).collect()] == [0, 0, 0]
 
 
