@@ -230,6 +230,20 @@ def test_self_repeating_texts_share_every_place():
     assert len(found) < 12 and all(r["similarity"] == 1.0 for r in found)
 
 
+def test_edited_passages_are_found(spark):
+    """Made-up passages of 52 words, one of them replaced in the partner: a similarity of 0.81."""
+    words_of = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    rows = []
+    for i in range(400):
+        passage = words_of(f"p{i}", 52)
+        for side, p in enumerate((passage, [*passage[:26], "other", *passage[27:]])):
+            rows.append((2 * i + side, " ".join([*words_of(f"a{side}n{i}", 40), *p, *words_of(f"b{side}n{i}", 40)])))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    pairs = {(r["other_doc_id"], r["doc_id"]) for r in found.collect()}
+    assert pairs <= {(2 * i, 2 * i + 1) for i in range(400)}
+    assert len(pairs) >= 380
+
+
 def test_languages_on_held_out_documents(spark, model_file):
     rng = random.Random(4)
     stems = {"en": ["the", "ing", "and", "sh", "tion"], "de": ["sch", "ein", "ung", "ich", "der"]}
