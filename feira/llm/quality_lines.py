@@ -2,7 +2,7 @@
 
 A line that many different documents of one host carry is boilerplate: menus,
 notices, footers.  Lines are normalised and hashed, different texts are counted
-per host and line, and lines above a limit count as removed.  A document that
+per host and line, and lines in more than a share of the host's texts count as removed.  A document that
 loses most of its text that way, or that fails the rules on its own words, is
 rejected.
 
@@ -89,9 +89,10 @@ def text_keys(host: str, text: str) -> dict[str, Column]:
     return {"__text1": F.xxhash64(host, text), "__text2": F.hash(host, text)}
 
 
-def boilerplate(docs: DataFrame, host: str, text: str, max_documents: int) -> DataFrame:
+def boilerplate(docs: DataFrame, host: str, text: str, max_documents: int, max_share: float) -> DataFrame:
     """Per text of a host, how many characters of its distinct lines recur in too many documents.
 
+    Too many are more than ``max_share`` of the host's different texts, and more than ``max_documents``.
     Lines are compared without case (A-Z), digits and outer spaces.  Texts without
     such lines have no row.
     """
@@ -103,10 +104,23 @@ def boilerplate(docs: DataFrame, host: str, text: str, max_documents: int) -> Da
             F.explode(F.array_distinct(F.split(normal, r"[\x20\x09-\x0D]*\n[\x20\x09-\x0D]*"))).alias("line"),
         )
         .where("line <> ''")
-        .groupBy(F.xxhash64("__host", "line").alias("line"), "__text1", "__text2")
+        .groupBy(F.xxhash64("__host", "line").alias("line"), F.xxhash64("__host").alias("host"), "__text1", "__text2")
         .agg(F.max(F.length("line")).alias("chars"))
     )
-    frequent = lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents)
+    texts = (
+        docs.select(F.xxhash64(host).alias("host"), *[c.alias(n) for n, c in text_keys(host, text).items()])
+        .distinct()
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("texts"))
+    )
+    frequent = (
+        lines.groupBy("line")
+        .agg(F.count(F.lit(1)).alias("documents"), F.first("host").alias("host"))
+        .where(F.col("documents") > max_documents)
+        .join(texts, "host")
+        .where(F.col("documents") > max_share * F.col("texts"))
+        .select("line")
+    )
     return lines.join(frequent, "line").groupBy("__text1", "__text2").agg(F.sum("chars").alias("boilerplate_chars"))
 
 
@@ -117,20 +131,21 @@ def judge_quality(
     window: int = 8,
     min_words: int = 20,
     max_repeat_percent: int = 30,
-    max_documents: int = 1000,
+    max_documents: int = 10,
+    max_share: float = 0.1,
     max_boilerplate: float = 0.8,
 ) -> DataFrame:
     """Add the text's statistics, boilerplate_chars, base_failed and kept to every row.
 
     ``base_failed`` marks texts with under ``min_words`` words or with over
     ``max_repeat_percent`` percent of words in repeated windows.  ``kept`` is false for
-    those, and for texts whose lines shared by more than ``max_documents`` different
-    texts of the host make up over ``max_boilerplate`` of their characters.
+    those, and for texts whose lines shared by more than ``max_share`` of the host's
+    different texts, and by more than ``max_documents``, make up over ``max_boilerplate`` of their characters.
 
     NULL texts count as empty and fail; documents with a NULL host form one host.
     Repeated rows get equal results.  Columns with the result's names are replaced.
     """
-    removed = boilerplate(docs, host, text, max_documents)
+    removed = boilerplate(docs, host, text, max_documents, max_share)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     depleted = F.col("boilerplate_chars") > max_boilerplate * F.col("word_chars")
     return (

@@ -343,6 +343,16 @@ def test_frequent_lines_deplete_documents_of_their_host(spark):
     assert not any(kept[i] for i in range(12)) and all(kept[i] for i in kept if i >= 50)
 
 
+def test_frequent_lines_depend_on_the_size_of_the_host(spark):
+    """Made-up hosts: a notice on all 40 texts of one, a sentence on 1,100 of 12,000 texts of the other."""
+    rows = [(i, f"the same notice\nown text {chr(97 + i % 26) * (1 + i // 26)}", "small") for i in range(40)]
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    rows += [(100 + i, f"{'an ordinary sentence' if i < 1100 else 'x' + name(i)}\n{name(i)}", "large") for i in range(12_000)]
+    judged = quality_lines.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = {(r["source"], r["boilerplate_chars"]): r["count"] for r in judged.groupBy("source", "boilerplate_chars").count().collect()}
+    assert found == {("small", len("the same notice")): 40, ("large", 0): 12_000}
+
+
 def test_text_queries_return_a_row_for_each_document(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
