@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from ..checkpoints import ensure_checkpoint_dir
 from .benchmark_overlap import find_overlaps
+from .dataset_manifest import verify_rows
 from .languages import identify_languages, learn_languages, load_vocabulary
 from .license_texts import scan_licenses
 from .personal_data import STRICT, find_personal_data
 from .piece_codec import round_trip_digests
 from .quality_lines import judge_quality
+from .ranked_search import search_documents
 from .repeated_passages import repeated_passages
 from .simhash_groups import simhash_groups
+from .text_likelihood import score_texts
+from .texts import ascii_lower
 from .toxicity import learn_grammar, score_toxicity
 from .url_templates import judge_urls
 
@@ -118,3 +122,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "boilerplate_chars",
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def manifest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of the documents, and what it says after a third of them lost their capital letters."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(altered, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    return verify_rows(table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the documents is held out from learning."""
+    held = held_out("doc_id", 10, 0)
+    scores = score_texts(table(spark, folder, "documents"), learn_from=~held)
+    return scores.select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
