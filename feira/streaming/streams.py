@@ -56,8 +56,9 @@ def latest_snapshot(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def _merge_greatest_into(wh: Warehouse, name: str, batch: DataFrame, key: list[str]) -> None:
-    reduced = greatest_per_key(batch, key)
-    wh.publish(name, merge_greatest(wh[name], reduced, key))
+    """Store the batch's rows that are new or greater than the stored ones; the others write nothing."""
+    reduced = greatest_per_key(batch, key).checkpoint()
+    wh.merge(name, reduced, reduced.count(), only_greater=True)
 
 
 # -- keyed tables ----------------------------------------------------------
@@ -143,8 +144,8 @@ def start_order_updates_ingest(spark: SparkSession, wh: Warehouse, landing: str,
         merged = merge_greatest(applied, valid, list(ORDERS.key))
         merged.write.mode("overwrite").parquet(f"{applied_dir}/batch={batch_id}")
         merged = spark_.read.schema(ORDERS.schema).parquet(f"{applied_dir}/batch={batch_id}")
-        touched = merged.join(valid.select("order_id"), on="order_id", how="left_semi")
-        wh.publish("orders", upsert(wh["orders"], touched, list(ORDERS.key)))
+        touched = merged.join(valid.select("order_id"), on="order_id", how="left_semi").checkpoint()
+        wh.merge("orders", touched, touched.count())
 
     stream = spark.readStream.schema(text_schema)
     if max_files_per_trigger:

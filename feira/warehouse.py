@@ -1,13 +1,15 @@
 """The typed warehouse: catalogue tables, validated loads and published models.
 
-Each typed table is a Parquet table in the Spark catalogue whose data lives
-in a version directory under the warehouse root.  A load never writes into
-the directory a table is being read from: it validates the batch, writes the
-complete new table to a fresh directory and only then switches the table's
-location.  A failure at any step leaves the table pointing at its old,
-complete rows, so a table is never half-written and a rerun of the same
-load converges to the same rows.  Old version directories are left in place
-for the user to expire.
+Every table is a view in the warehouse's database over Parquet folders under the
+warehouse root (see ``versions``).  A load validates its batch, writes the rows that
+it adds or changes to a fresh folder and only then records the table's new version.
+A failure at any step leaves the old version, so a table is never half-written and a
+rerun of the same load converges to the same rows.  Nothing is written into folders
+that a table is being read from; replaced ones stay in place for the user to expire
+(``Warehouse.retired_folders``).
+
+The models are views too.  Their definitions are stored with the tables, so a session
+that opens the warehouse finds both, and each warehouse has its own.
 
 One load reads its extract once: the reduction to one row per key also
 counts the rows and flags bad values per key, and its result is checkpointed
@@ -25,7 +27,6 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +34,14 @@ from pyspark.sql import types as T
 from .catalog import LOAD_ORDER, TABLES, TableSpec, dependants, spec
 from .checkpoints import ensure_checkpoint_dir
 from .operators.checks import Check, check_report
-from .operators.keyed import any_null, orphan_rows, upsert
+from .operators.keyed import any_null, orphan_rows
 from .plans import marts, staging
+from .plans.model_views import MODEL_VIEWS
 from .plans.quality import MART_CHECKS, STAGING_CHECKS
 from .plans.raw_staging import raw_staging_models
 from .plans.tables import batch_violation, prepare_batch
 from .sources.extracts import read_extract, read_extract_raw
+from .versions import TableVersion, latest, record, recorded, view_text
 
 
 class LoadError(RuntimeError):
@@ -81,11 +84,7 @@ MODEL_COUNTS_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
-PUBLISHED_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("directory", T.StringType()),
-    T.StructField("published_at", T.LongType()),
-])
+MODEL_RECORDS = "model_name string, definition string, recorded_at bigint"
 
 MODEL_STATUS_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
@@ -103,6 +102,11 @@ RAW_SCHEMA = T.StructType([
 _ROWS = "__rows"
 _BAD = "__bad"
 _BEST = "__best"
+_HELD = "__held"
+_NEW = "__new"
+
+#: Rows of a batch up to which its keys are sent to all workers to find the stored rows it meets.
+SMALL_BATCH = 500_000
 
 
 def _version_name() -> str:
@@ -127,9 +131,10 @@ class Warehouse(Mapping[str, DataFrame]):
     As a mapping it gives each published table by name, so the staging
     models and marts run over it exactly as over ``LoadedTables``.
 
-    Every publication is recorded in the warehouse folder once its checks have
-    passed.  Opening the folder, in this session or another, registers the last
-    recorded version of each table; files of an interrupted load do not count.
+    Every new version of a table is recorded in the warehouse folder once its checks
+    have passed.  Opening the folder, in this session or another, finds the last
+    recorded version of each table and the published models; files of an interrupted
+    load do not count.  One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "feira"):
@@ -137,15 +142,22 @@ class Warehouse(Mapping[str, DataFrame]):
         self.root = root.rstrip("/")
         self.database = database
         self.raw_database = f"{database}_raw"
-        self._models: set[str] = set()
+        self.written: dict[str, list[str]] = {}  # folders that this object wrote, per table
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog/typed'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.raw_database}` LOCATION '{self.root}/_catalog/raw'")
-        self._register_published()
+        self.versions = latest(spark, self._log)
+        for version in self.versions.values():
+            self._register(version)
+        self._open_models()
 
     # -- catalogue ---------------------------------------------------------
 
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_versions"
+
     def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{spec(name).name}`"
+        return f"`{self.database}`.`{name if name in MODEL_VIEWS else spec(name).name}`"
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{spec(name).name}")
@@ -162,59 +174,94 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(LOAD_ORDER)
 
-    def location(self, name: str) -> str:
-        return f"{self.root}/{spec(name).name}/{_version_name()}"
-
-    def _record(self, directories: Mapping[str, str]) -> None:
-        rows = [(name, directory, time.time_ns()) for name, directory in directories.items()]
-        self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
-
-    def _register_published(self) -> None:
-        """Register the last recorded version of each table that the catalogue lacks."""
-        try:
-            records = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{self.root}/_published")
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing was published here yet
-                return
-            raise
-        last = records.groupBy("table_name").agg(F.max_by("directory", "published_at").alias("directory"))
-        for r in last.collect():  # one row per table
-            if not self.spark.catalog.tableExists(f"{self.database}.{r['table_name']}"):
-                schema = self.spark.read.parquet(r["directory"]).schema
-                self._publish_dir(f"`{self.database}`.`{r['table_name']}`", schema, r["directory"], create=True)
-
-    def _publish_dir(self, qualified: str, schema: T.StructType, directory: str, create: bool) -> None:
-        if create:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} ({_ddl(schema)}) USING parquet LOCATION '{directory}'")
-        else:
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{directory}'")
-        self.spark.catalog.refreshTable(qualified)
+    def new_folder(self, name: str) -> str:
+        """A fresh folder for rows of a table."""
+        folder = f"{self.root}/{name}/{_version_name()}"
+        self.written.setdefault(name, []).append(folder)
+        return folder
+
+    def _register(self, version: TableVersion) -> None:
+        """Let the catalogue read a table from the folders of ``version``."""
+        parts = []
+        for folder in version.folders:
+            part = f"`{self.database}`.`_{version.table_name}_{folder.rsplit('/', 1)[1].replace('-', '_')}`"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {part} ({version.columns}) USING parquet LOCATION '{folder}'")
+            parts.append(part)
+        columns = T.StructType.fromDDL(version.columns).names
+        key = TABLES[version.table_name].key if version.table_name in TABLES else ()
+        view = f"`{self.database}`.`{version.table_name}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {view_text(parts, columns, key)}")
+
+    def commit(self, versions: Sequence[TableVersion]) -> None:
+        """Make new versions of some tables current, all or none."""
+        record(self.spark, self._log, versions)
+        for version in versions:
+            self.versions[version.table_name] = version
+            self._register(version)
+
+    def write_base(self, name: str, df: DataFrame, compacted: bool = False) -> TableVersion:
+        """Write the complete rows of a table to a fresh folder; ``commit`` makes them current."""
+        folder = self.new_folder(name)
+        df.write.parquet(folder)
+        rows = self.spark.read.schema(df.schema).parquet(folder).count()  # from the files' metadata
+        return TableVersion(name, _ddl(df.schema), folder, [], rows, compacted)
 
     def publish(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the complete new content of a table, then switch to it.
+        """Replace the whole content of a table by ``df``; returns the number of rows."""
+        t = spec(name)
+        typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
+        version = self.write_base(t.name, typed)
+        self.commit([version])
+        return version.row_count
+
+    def merge(self, name: str, rows: DataFrame, size: int, only_greater: bool = False) -> int:
+        """Store ``rows``, one per key, over the table's: only those that are new or differ are written.
 
-        Returns the number of rows written (counted from the new files'
-        metadata).
+        With ``only_greater`` a stored row gives way only to a greater one, by its
+        non-key columns from left to right, NULL lowest.  ``size`` is the number of
+        ``rows``, which should be checkpointed.  Returns the number of rows that the
+        table then has.  Storing the same rows again writes nothing.
         """
         t = spec(name)
-        directory = self.location(t.name)
-        typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
-        typed.write.parquet(directory)
-        rows = self.spark.read.schema(t.schema).parquet(directory).count()
-        self._record({t.name: directory})
-        self._publish_dir(self.qualified(t.name), t.schema, directory, create=not self.exists(t.name))
-        if self._models:
-            self.register_models(self._models)
-        return rows
+        current = self.versions[t.name]
+        if not current.row_count:
+            return self.publish(t.name, rows)
+        keys = rows.select(*t.key)
+        held = self[t.name].join(F.broadcast(keys) if size <= SMALL_BATCH else keys, list(t.key), "left_semi")
+        held = held.select(*t.key, F.struct(*t.value_columns).alias(_HELD))
+        found = rows.join(held, list(t.key), "left").withColumn(_NEW, F.col(_HELD).isNull())
+        row = F.struct(*t.value_columns)
+        differs = row > F.col(_HELD) if only_greater else ~row.eqNullSafe(F.col(_HELD))
+        folder = self.new_folder(t.name)
+        found.where(F.col(_NEW) | differs).select(*t.columns, _NEW).hint("rebalance").write.parquet(folder)
+        written = self.spark.read.schema(f"{_NEW} boolean").parquet(folder)
+        changed, new = written.agg(F.count(F.lit(1)), F.count_if(_NEW)).first()
+        if changed:
+            self.commit([current.with_changes(folder, new)])
+        return current.row_count + new
+
+    def retired_folders(self) -> DataFrame:
+        """(table_name, folder): recorded folders that no current version reads any more.
+
+        They serve readers that still hold an earlier version.  The warehouse never
+        deletes them: that is for whoever keeps the storage.
+        """
+        current = {f for v in self.versions.values() for f in v.folders}
+        records = recorded(self.spark, self._log)
+        if records is None:
+            return self.spark.createDataFrame([], "table_name string, folder string")
+        folders = records.select("table_name", F.explode(F.concat(F.array("base"), "changes")).alias("folder"))
+        return folders.distinct().where(~F.col("folder").isin(*current))
 
     # -- setup -------------------------------------------------------------
 
     def drop_models(self) -> None:
-        """Drop the models that this warehouse published; those of others stay."""
-        for name in self._models:
-            self.spark.catalog.dropTempView(name)
-        self._models = set()
+        """Drop the models of this warehouse."""
+        stored = self.published_models()
+        for name in stored:
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+        if stored:
+            self._record_models(dict.fromkeys(stored))
 
     def create_tables(self, source: str | None = None) -> DataFrame:
         """Drop the models and (re)create the eight typed tables empty.
@@ -224,7 +271,7 @@ class Warehouse(Mapping[str, DataFrame]):
         column: table_name, column_name, position, data_type, is_key.
         """
         self.drop_models()
-        layout, created = [], {}
+        layout, created = [], []
         for t in LOAD_ORDER:
             names = t.columns
             if source is not None:
@@ -232,23 +279,17 @@ class Warehouse(Mapping[str, DataFrame]):
                 if len(names) != len(t.columns):
                     raise LoadError(f"{t.extract}: {len(names)} columns, expected {len(t.columns)}")
             schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, t.schema.fields)])
-            created[t.name] = self._create_empty(t, schema)
-            for i, f in enumerate(self[t.name].schema.fields, start=1):
+            created.append(self.write_base(t.name, self.spark.createDataFrame([], schema)))
+            for i, f in enumerate(schema.fields, start=1):
                 layout.append((t.name, f.name, i, f.dataType.simpleString(), t.columns[i - 1] in t.key))
-        self._record(created)
+        self.commit(created)
         return self.spark.createDataFrame(layout, LAYOUT_SCHEMA)
 
-    def _create_empty(self, table: TableSpec, schema: T.StructType) -> str:
-        directory = self.location(table.name)
-        self.spark.createDataFrame([], schema).write.parquet(directory)
-        self._publish_dir(self.qualified(table.name), schema, directory, create=True)
-        return directory
-
     def ensure_tables(self) -> None:
         """Create the tables that are missing, empty; the others keep their rows."""
-        created = {t.name: self._create_empty(t, t.schema) for t in LOAD_ORDER if not self.exists(t.name)}
-        if created:
-            self._record(created)
+        missing = [t for t in LOAD_ORDER if not self.exists(t.name)]
+        if missing:
+            self.commit([self.write_base(t.name, self.spark.createDataFrame([], t.schema)) for t in missing])
 
     # -- loading -----------------------------------------------------------
 
@@ -279,6 +320,7 @@ class Warehouse(Mapping[str, DataFrame]):
             F.coalesce(F.sum(_ROWS), F.lit(0)).alias("rows"),
             F.coalesce(F.sum(F.when(any_null(t.key), F.col(_ROWS))), F.lit(0)).alias("null_keys"),
             F.count_if(F.col(_BAD)).alias("bad"),
+            F.count(F.lit(1)).alias("keys"),
         ).first()
         if totals["null_keys"]:
             raise LoadError(f"{t.name}: {totals['null_keys']} rows with a NULL key", int(totals["rows"]))
@@ -289,7 +331,7 @@ class Warehouse(Mapping[str, DataFrame]):
             parent_key = spec(parent).key[0]
             if not orphan_rows(reduced, column, self[parent], parent_key).isEmpty():
                 raise LoadError(f"{t.name}.{column}: values without a row in {parent}", int(totals["rows"]))
-        final_rows = self.publish(t.name, upsert(self[t.name], reduced, t.key))
+        final_rows = self.merge(t.name, reduced, totals["keys"])
         return LoadResult(t.name, int(totals["rows"]), final_rows, "loaded")
 
     def ingest(self, source: str, reader: Callable[[SparkSession, str, TableSpec], DataFrame] = read_extract,
@@ -300,6 +342,7 @@ class Warehouse(Mapping[str, DataFrame]):
         are skipped; the others still load.  Returns one audit row per table:
         table_name, staged_rows, final_rows, status.
         """
+        self.ensure_tables()
         wanted = {spec(n).name for n in tables} if tables is not None else set(TABLES)
         blocked: set[str] = set()
         results: list[LoadResult] = []
@@ -313,7 +356,7 @@ class Warehouse(Mapping[str, DataFrame]):
                 results.append(self.upsert(t.name, reader(self.spark, source, t)))
             except Exception as exc:  # any failure of one table leaves it unchanged
                 read = getattr(exc, "staged_rows", None)
-                results.append(LoadResult(t.name, read, self[t.name].count(), "failed", str(exc)[:500]))
+                results.append(LoadResult(t.name, read, self.versions[t.name].row_count, "failed", str(exc)[:500]))
                 blocked |= dependants(t.name)
         self.last_results = results
         return self.spark.createDataFrame(
@@ -369,7 +412,8 @@ class Warehouse(Mapping[str, DataFrame]):
             qualified = f"`{self.raw_database}`.`{t.name}`"
             directory = f"{self.root}/_raw/{t.name}/{_version_name()}"
             text.write.parquet(directory)
-            self._publish_dir(qualified, text.schema, directory, create=True)
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified} ({_ddl(text.schema)}) USING parquet LOCATION '{directory}'")
             stored = self.spark.table(qualified)
             out.append((t.name, stored.count(), len(stored.columns)))
         return self.spark.createDataFrame(out, RAW_SCHEMA)
@@ -381,20 +425,47 @@ class Warehouse(Mapping[str, DataFrame]):
         out.update({name: build(self) for name, build in marts.MARTS.items()})
         return out
 
+    def _record_models(self, definitions: Mapping[str, str | None]) -> None:
+        rows = [(name, text, time.time_ns()) for name, text in definitions.items()]
+        self.spark.createDataFrame(rows, MODEL_RECORDS).coalesce(1).write.mode("append").parquet(f"{self.root}/_models")
+
+    def _define_model(self, name: str, definition: str) -> None:
+        text = definition.format(db=f"`{self.database}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {text}")
+
+    def _open_models(self) -> None:
+        """Define the stored models, staging models before the marts that read them."""
+        records = recorded(self.spark, f"{self.root}/_models", MODEL_RECORDS)
+        if records is None:
+            return
+        last = records.groupBy("model_name").agg(F.max_by("definition", "recorded_at").alias("definition"))
+        stored = {r["model_name"]: r["definition"] for r in last.collect()}  # one row per model
+        for name in sorted(stored, key=lambda n: (not n.startswith("stg_"), n)):
+            if stored[name] is not None:
+                self._define_model(name, stored[name])
+
+    def model(self, name: str) -> DataFrame:
+        """A published model."""
+        return self.spark.table(f"`{self.database}`.`{name}`")
+
+    def published_models(self) -> list[str]:
+        """Names of the published models."""
+        return [m for m in MODEL_VIEWS if self.spark.catalog.tableExists(f"{self.database}.{m}")]
+
     def register_models(self, names: Iterable[str] | None = None) -> None:
-        """Publish the named models (default: all) as views over the current tables."""
-        models = self.models()
-        for name in list(models if names is None else names):
-            models[name].createOrReplaceTempView(name)
-            self._models.add(name)
+        """Publish the named models (default: all) as views over the current tables, and store their definitions."""
+        chosen = {name: MODEL_VIEWS[name] for name in (MODEL_VIEWS if names is None else names)}
+        for name, definition in chosen.items():
+            self._define_model(name, definition)
+        if chosen:
+            self._record_models(chosen)
 
     def build_models(self) -> DataFrame:
         """Publish the eight staging models and three marts as views; count their rows."""
         self.register_models()
-        counts = [(name, self.spark.table(name).count()) for name in self.models()]
+        counts = [(name, self.model(name).count()) for name in MODEL_VIEWS]
         return self.spark.createDataFrame(counts, MODEL_COUNTS_SCHEMA)
 
-
     def run_models_with_checks(self) -> DataFrame:
         """Publish and check the staging models, then each mart whose staging models all passed.
 
@@ -424,14 +495,10 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def publish_result(self, name: str, df: DataFrame) -> DataFrame:
         """Store a result beside the typed tables under its name, replacing an earlier one whole."""
-        if name in TABLES:
-            raise ValueError(f"{name} is a typed table")
-        directory = f"{self.root}/{name}/{_version_name()}"
-        df.write.parquet(directory)
-        self._record({name: directory})
-        qualified = f"`{self.database}`.`{name}`"
-        self._publish_dir(qualified, df.schema, directory, create=True)
-        return self.spark.table(qualified)
+        if name in TABLES or name in MODEL_VIEWS:
+            raise ValueError(f"{name} is a typed table or a model")
+        self.commit([self.write_base(name, df)])
+        return self.model(name)
 
     def stage_raw(self) -> dict[str, DataFrame]:
         """Publish the staging models over the raw tables, as views named after the raw database."""

@@ -171,7 +171,7 @@ def test_build_models_follows_the_tables(spark, small):
     assert counts["stg_customers"] == wh["customers"].count()
     assert len(counts) == 11
     wh.upsert("sellers", spark.createDataFrame([("brand-new-seller", 1, "x", "SP")], SELLERS.schema))
-    assert spark.table("stg_sellers").count() == counts["stg_sellers"] + 1
+    assert wh.model("stg_sellers").count() == counts["stg_sellers"] + 1
 
 
 CSV_TABLE = TableSpec(

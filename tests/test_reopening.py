@@ -52,7 +52,7 @@ def test_a_missing_table_leaves_the_others_alone(spark, small):
     wh = fresh_warehouse(spark)
     wh.upsert("customers", read_extract(spark, small, spec("customers")))
     n = wh["customers"].count()
-    spark.sql(f"DROP TABLE {wh.qualified('products')}")
+    spark.sql(f"DROP VIEW {wh.qualified('products')}")
     wh.upsert("sellers", read_extract(spark, small, spec("sellers")))
     assert wh["customers"].count() == n > 0 == wh["products"].count()
 
