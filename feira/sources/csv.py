@@ -1,4 +1,4 @@
-"""CSV extracts: the strict typed scan and the all-text scan.
+"""CSV extracts: the strict typed scan, the all-text scan and the writer.
 
 The typed scan reads every field as text and then applies ANSI casts, which
 reject ``"1,5"`` as a decimal and accept ``" 7 "`` as an integer, unlike
@@ -11,6 +11,7 @@ quoted line breaks are allowed when a table is read in multi-line mode
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,30 @@ def _text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
+def _field(column: str) -> Column:
+    """A value as a CSV field: nothing for NULL; quoted if empty or if it has quotes, commas, line breaks or outer spaces."""
+    text = F.col(f"`{column}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(text)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as a folder of CSV files that ``csv_typed_scan`` reads back identically.
+
+    Every file begins with a header line.  Times are written as ``YYYY-MM-DD HH:MM:SS``,
+    text exactly as it is, NULL as an empty field and empty text as two double quotes.
+    """
+    line = F.concat_ws(",", *[_field(c) for c in df.columns])
+    header = ",".join(df.columns)
+
+    def with_header(batches):
+        yield pa.RecordBatch.from_pydict({"value": [header]})
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
+
+    df.select(line.alias("value")).mapInArrow(with_header, "value string").write.text(path)
+
+
 def csv_text_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read any CSV file with a header: names from the header, every value text.
 
@@ -71,13 +96,22 @@ def csv_typed_scan(spark: SparkSession, path: str, table: TableSpec,
 
 
 def fitting(field: T.StructField) -> Column:
-    """The text cast to its type; a number with more decimals than the type holds fails."""
-    value = F.col(field.name).cast(field.dataType)
-    if not isinstance(field.dataType, T.DecimalType):
-        return value
-    wide = F.col(field.name).cast(T.DecimalType(38, 18))
-    message = F.concat(F.lit(f"{field.name}: too many decimals in "), F.col(field.name))
-    return F.when(wide != value, F.raise_error(message).cast(field.dataType)).otherwise(value)
+    """The text cast to its type; text that is no such value, or has more decimals than the type holds, fails.
+
+    It fails whether or not the session casts strictly, so bad text never becomes NULL.
+    """
+    text = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    value = text.try_cast(field.dataType)
+    bad = text.isNotNull() & value.isNull()
+    if isinstance(field.dataType, T.DecimalType):
+        bad = bad | F.coalesce(text.try_cast(T.DecimalType(38, 18)) != value, F.lit(False))
+        problem = "no number or too many decimals in "
+    else:
+        problem = f"no {field.dataType.simpleString()} in "
+    message = F.concat(F.lit(f"{field.name}: {problem}"), text)
+    return F.when(bad, F.raise_error(message).cast(field.dataType)).otherwise(value)
 
 
 def read_csv_extract(spark: SparkSession, source: str, table: TableSpec,

@@ -81,6 +81,32 @@ def start_orders_upsert(spark: SparkSession, wh: Warehouse, landing: str, checkp
     return _start(stream, orders_upsert_handler(wh), checkpoint, available_now)
 
 
+def orders_merge_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: set rows with a NULL key or an unknown customer aside, merge the rest."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*ORDERS.columns).checkpoint()
+        customers = batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+        known = wh.stored_rows("customers", customers, batch.count()).select("customer_id", F.lit(True).alias("known"))
+        rows = batch.join(known, "customer_id", "left").checkpoint()
+        loads = F.col("order_id").isNotNull() & (F.col("customer_id").isNull() | F.col("known").isNotNull())
+        wh.write_quarantine("orders", rows.where(~loads).select(*ORDERS.columns), f"batch-{batch_id}")
+        _merge_greatest_into(wh, "orders", rows.where(loads).select(*ORDERS.columns), list(ORDERS.key))
+
+    return handle
+
+
+def start_orders_merge(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Like :func:`start_orders_upsert`, but orders of unknown customers are set aside as well.
+
+    What a micro-batch writes depends on the orders that it changes: a row that is
+    repeated, late or replayed writes nothing.
+    """
+    stream = file_stream(spark, landing, ORDERS, max_files_per_trigger=max_files_per_trigger)
+    return _start(stream, orders_merge_handler(wh), checkpoint, available_now)
+
+
 def start_delivery_performance(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
                                mart_dir: str, available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -40,6 +40,7 @@ from .plans.model_views import MODEL_VIEWS
 from .plans.quality import MART_CHECKS, STAGING_CHECKS
 from .plans.raw_staging import raw_staging_models
 from .plans.tables import batch_violation, prepare_batch
+from .sources.csv import write_csv
 from .sources.extracts import read_extract, read_extract_raw
 from .versions import TableVersion, latest, record, recorded, view_text
 
@@ -143,6 +144,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.database = database
         self.raw_database = f"{database}_raw"
         self.written: dict[str, list[str]] = {}  # folders that this object wrote, per table
+        self.copies: list[str] = []  # folders of raw copies and quarantined rows that it wrote
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog/typed'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.raw_database}` LOCATION '{self.root}/_catalog/raw'")
         self.versions = latest(spark, self._log)
@@ -214,6 +216,15 @@ class Warehouse(Mapping[str, DataFrame]):
         self.commit([version])
         return version.row_count
 
+    def stored_rows(self, name: str, keys: DataFrame, size: int) -> DataFrame:
+        """Rows of a table whose key is in ``keys``, which has ``size`` rows and the table's key columns.
+
+        The keys of a small batch go to all workers, so the table is read but not shuffled.
+        """
+        key = list(spec(name).key)
+        wanted = keys.select(*key)
+        return self[name].join(F.broadcast(wanted) if size <= SMALL_BATCH else wanted, key, "left_semi")
+
     def merge(self, name: str, rows: DataFrame, size: int, only_greater: bool = False) -> int:
         """Store ``rows``, one per key, over the table's: only those that are new or differ are written.
 
@@ -226,9 +237,7 @@ class Warehouse(Mapping[str, DataFrame]):
         current = self.versions[t.name]
         if not current.row_count:
             return self.publish(t.name, rows)
-        keys = rows.select(*t.key)
-        held = self[t.name].join(F.broadcast(keys) if size <= SMALL_BATCH else keys, list(t.key), "left_semi")
-        held = held.select(*t.key, F.struct(*t.value_columns).alias(_HELD))
+        held = self.stored_rows(t.name, rows, size).select(*t.key, F.struct(*t.value_columns).alias(_HELD))
         found = rows.join(held, list(t.key), "left").withColumn(_NEW, F.col(_HELD).isNull())
         row = F.struct(*t.value_columns)
         differs = row > F.col(_HELD) if only_greater else ~row.eqNullSafe(F.col(_HELD))
@@ -373,6 +382,8 @@ class Warehouse(Mapping[str, DataFrame]):
         """
         directory = f"{self.root}/_quarantine/{name}/{batch_id or _version_name()}"
         rejected.write.mode("overwrite").parquet(directory)
+        if directory not in self.copies:
+            self.copies.append(directory)
         return directory
 
     def apply_order_updates(self, updates: DataFrame, strict: bool = False) -> DataFrame:
@@ -394,6 +405,16 @@ class Warehouse(Mapping[str, DataFrame]):
         self.upsert("orders", typed_updates(reasoned.where(F.col("reason").isNull()).drop("reason")))
         return rejected
 
+    # -- export ------------------------------------------------------------
+
+    def export_csv(self, target: str) -> None:
+        """Write every table as CSV to ``target`` in the extracts' own format.
+
+        ``ingest(target, reader=read_csv_extract)`` loads the files into an identical warehouse.
+        """
+        for t in LOAD_ORDER:
+            write_csv(self[t.name], f"{target.rstrip('/')}/{t.csv_file}")
+
     # -- raw copies --------------------------------------------------------
 
     def load_raw(self, source: str,
@@ -412,6 +433,7 @@ class Warehouse(Mapping[str, DataFrame]):
             qualified = f"`{self.raw_database}`.`{t.name}`"
             directory = f"{self.root}/_raw/{t.name}/{_version_name()}"
             text.write.parquet(directory)
+            self.copies.append(directory)
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             self.spark.sql(f"CREATE TABLE {qualified} ({_ddl(text.schema)}) USING parquet LOCATION '{directory}'")
             stored = self.spark.table(qualified)
