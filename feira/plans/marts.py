@@ -10,7 +10,7 @@ not a skewed task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (
@@ -63,21 +63,25 @@ LEAD_TIMES = (
 )
 
 
-def delivery_performance_from(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lead times and on-time rate of delivered orders per customer state and city."""
+def delivery_sums(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sums and counts behind the delivery performance per state and city; those of several sets of orders add up."""
     delivered = orders.where(F.col("is_delivered"))
     joined = delivered.join(customers.select("customer_id", "state", "city"), on="customer_id", how="inner")
     parts = []
     for name, start, end in LEAD_TIMES:
         m = elapsed_micros(start, end)
-        parts += [F.sum(whole(m)).alias(f"{name}__sum"), F.count(m).alias(f"{name}__n")]
+        parts += [F.coalesce(F.sum(whole(m)), whole(F.lit(0))).alias(f"{name}__sum"), F.count(m).alias(f"{name}__n")]
     on_time = F.col("delivered_customer_at") <= F.col("estimated_delivery_at")
-    agg = joined.groupBy("state", "city").agg(
+    return joined.groupBy("state", "city").agg(
         F.count(F.lit(1)).alias("qty_orders"),
         F.count_if(on_time).alias("qty_on_time"),
         *parts,
     )
-    return agg.select(
+
+
+def delivery_performance_finish(sums: DataFrame) -> DataFrame:
+    """Turn the sums into the mart's columns."""
+    return sums.select(
         "state",
         "city",
         "qty_orders",
@@ -89,6 +93,11 @@ def delivery_performance_from(orders: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
+def delivery_performance_from(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lead times and on-time rate of delivered orders per customer state and city."""
+    return delivery_performance_finish(delivery_sums(orders, customers))
+
+
 def delivery_performance(tables: Tables) -> DataFrame:
     return delivery_performance_from(stg_orders(tables), stg_customers(tables))
 
@@ -113,6 +122,7 @@ def seller_order_facts(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum(F.col("price") * F.lit(100)).cast("decimal(38,0)").alias("price_cents"),
         F.count("price").alias("qty_priced"),
         F.sum("freight_value").alias("total_freight"),
+        F.count("freight_value").alias("qty_freighted"),
         F.count_if(F.col("is_delivered")).alias("qty_delivered_items"),
         F.sum(whole(days)).alias("days_sum"),
         F.count(days).alias("days_n"),
@@ -138,6 +148,30 @@ def revenue_per_seller_finish(agg: DataFrame) -> DataFrame:
     )
 
 
+def seller_sums(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sums and counts per seller; those of sets of items without common orders add up."""
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    counts = ("qty_items_sold", "qty_priced", "qty_freighted", "qty_delivered_items", "days_n")
+    return seller_order_facts(items, orders).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("qty_orders"),
+        *[total(name, "bigint") for name in counts],
+        *[total(name, "decimal(38,2)") for name in ("total_revenue", "total_freight")],
+        *[total(name, "decimal(38,0)") for name in ("price_cents", "days_sum")],
+    )
+
+
+def revenue_per_seller_join(sums: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The mart from the sums per seller; a total without any value is NULL, not 0."""
+    agg = sums.withColumns({
+        "total_revenue": F.when(F.col("qty_priced") > 0, F.col("total_revenue")),
+        "total_freight": F.when(F.col("qty_freighted") > 0, F.col("total_freight")),
+    })
+    return revenue_per_seller_finish(agg.join(sellers.select("seller_id", "city", "state"), on="seller_id", how="inner"))
+
+
 def revenue_per_seller_from(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Volume, revenue, freight and delivery figures per seller, all order statuses.
 
@@ -147,19 +181,7 @@ def revenue_per_seller_from(items: DataFrame, orders: DataFrame, sellers: DataFr
     joined to the sellers table, so a seller with a large share of the items
     never lands whole in one join task.
     """
-    per_seller = seller_order_facts(items, orders).groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("qty_orders"),
-        F.sum("qty_items_sold").alias("qty_items_sold"),
-        F.sum("total_revenue").alias("total_revenue"),
-        F.sum("price_cents").alias("price_cents"),
-        F.sum("qty_priced").alias("qty_priced"),
-        F.sum("total_freight").alias("total_freight"),
-        F.sum("qty_delivered_items").alias("qty_delivered_items"),
-        F.sum("days_sum").alias("days_sum"),
-        F.sum("days_n").alias("days_n"),
-    )
-    agg = per_seller.join(sellers.select("seller_id", "city", "state"), on="seller_id", how="inner")
-    return revenue_per_seller_finish(agg)
+    return revenue_per_seller_join(seller_sums(items, orders), sellers)
 
 
 def revenue_per_seller(tables: Tables) -> DataFrame:

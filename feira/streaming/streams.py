@@ -9,7 +9,7 @@ every write of a micro-batch is idempotent:
   maximum does not change when a batch is applied twice or out of order;
 * rows set aside are written to a folder named after the batch id and
   replaced on replay, never appended twice;
-* marts are recomputed from the tables they summarise after each batch.
+* marts shift their sums by the rows that a batch changes, in one record with the table.
 
 Streams that need only Spark's own state (windowed counts, de-duplication)
 use the native operators with a watermark or state store instead.
@@ -25,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..catalog import ORDER_ITEMS, ORDERS, REVIEWS, TableSpec
 from ..operators.keyed import greatest_per_key, merge_greatest, upsert
-from ..plans import marts
 from ..plans.updates import typed_updates, with_reason
 from ..warehouse import Warehouse
+from .marts import merge_order_items, merge_orders
 
 
 def file_stream(spark: SparkSession, landing: str, table: TableSpec | None = None,
@@ -108,38 +108,35 @@ def start_orders_merge(spark: SparkSession, wh: Warehouse, landing: str, checkpo
 
 
 def start_delivery_performance(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
-                               mart_dir: str, available_now: bool = True,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain the orders table and the delivery performance mart from arriving orders.
 
-    After micro-batch ``n`` the mart is rebuilt from the orders table and the
-    loaded customers and written to ``mart_dir/batch=n``, so a greater
-    version of an order replaces the earlier one in every figure; read the
-    current mart with :func:`latest_snapshot`.
+    A micro-batch shifts the mart's sums by the orders that it changes; read the mart
+    with :func:`feira.streaming.marts.delivery_performance`.
     """
-    upsert_orders = orders_upsert_handler(wh)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_orders(batch, batch_id)
-        marts.delivery_performance(wh).write.mode("overwrite").parquet(f"{mart_dir}/batch={batch_id}")
+        batch = batch.select(*ORDERS.columns)
+        wh.write_quarantine("orders_null_key", batch.where(F.col("order_id").isNull()), f"batch-{batch_id}")
+        merge_orders(wh, batch.where(F.col("order_id").isNotNull()))
 
     stream = file_stream(spark, landing, ORDERS, max_files_per_trigger=max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now)
 
 
 def start_revenue_per_seller(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
-                             mart_dir: str, available_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain order items (greatest row per key) and revenue per seller from arriving items."""
+                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Maintain order items (greatest row per key) and revenue per seller from arriving items.
+
+    A micro-batch shifts the mart's sums by the orders whose items it changes; read the
+    mart with :func:`feira.streaming.marts.revenue_per_seller`.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*ORDER_ITEMS.columns)
-        valid = batch.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
-        wh.write_quarantine("order_items_null_key",
-                            batch.where(F.col("order_id").isNull() | F.col("order_item_id").isNull()),
-                            f"batch-{batch_id}")
-        _merge_greatest_into(wh, "order_items", valid, list(ORDER_ITEMS.key))
-        marts.revenue_per_seller(wh).write.mode("overwrite").parquet(f"{mart_dir}/batch={batch_id}")
+        no_key = F.col("order_id").isNull() | F.col("order_item_id").isNull()
+        wh.write_quarantine("order_items_null_key", batch.where(no_key), f"batch-{batch_id}")
+        merge_order_items(wh, batch.where(~no_key))
 
     stream = file_stream(spark, landing, ORDER_ITEMS, max_files_per_trigger=max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now)

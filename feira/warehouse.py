@@ -208,22 +208,25 @@ class Warehouse(Mapping[str, DataFrame]):
         rows = self.spark.read.schema(df.schema).parquet(folder).count()  # from the files' metadata
         return TableVersion(name, _ddl(df.schema), folder, [], rows, compacted)
 
+    def _typed(self, table: TableSpec, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast(f.dataType) for c, f in zip(table.columns, table.schema.fields)])
+
     def publish(self, name: str, df: DataFrame) -> int:
         """Replace the whole content of a table by ``df``; returns the number of rows."""
         t = spec(name)
-        typed = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(t.columns, t.schema.fields)])
-        version = self.write_base(t.name, typed)
+        version = self.write_base(t.name, self._typed(t, df))
         self.commit([version])
         return version.row_count
 
-    def stored_rows(self, name: str, keys: DataFrame, size: int) -> DataFrame:
-        """Rows of a table whose key is in ``keys``, which has ``size`` rows and the table's key columns.
+    def stored_rows(self, name: str, keys: DataFrame, size: int, key: Sequence[str] | None = None) -> DataFrame:
+        """Rows of a table whose ``key`` (default: its own key) is in ``keys``, which has ``size`` rows at most.
 
         The keys of a small batch go to all workers, so the table is read but not shuffled.
         """
-        key = list(spec(name).key)
+        key = list(key or spec(name).key)
         wanted = keys.select(*key)
-        return self[name].join(F.broadcast(wanted) if size <= SMALL_BATCH else wanted, key, "left_semi")
+        rows = self[name].join(F.broadcast(wanted) if size <= SMALL_BATCH else wanted, key, "left_semi")
+        return rows.select(*self[name].columns)
 
     def merge(self, name: str, rows: DataFrame, size: int, only_greater: bool = False) -> int:
         """Store ``rows``, one per key, over the table's: only those that are new or differ are written.
@@ -231,12 +234,25 @@ class Warehouse(Mapping[str, DataFrame]):
         With ``only_greater`` a stored row gives way only to a greater one, by its
         non-key columns from left to right, NULL lowest.  ``size`` is the number of
         ``rows``, which should be checkpointed.  Returns the number of rows that the
-        table then has.  Storing the same rows again writes nothing.
+        table then has.  Storing the same rows again changes nothing.
+        """
+        version = self.merged(name, rows, size, only_greater)
+        if version is not self.versions[version.table_name]:
+            self.commit([version])
+        return version.row_count
+
+    def merged(self, name: str, rows: DataFrame, size: int, only_greater: bool = False) -> TableVersion:
+        """The version of a table that ``merge`` would make current; the current one if no row changes.
+
+        Its last folder has the rows that are new or differ.  ``commit`` makes it
+        current, together with other tables if need be.
         """
         t = spec(name)
         current = self.versions[t.name]
+        if not size:
+            return current
         if not current.row_count:
-            return self.publish(t.name, rows)
+            return self.write_base(t.name, self._typed(t, rows))
         held = self.stored_rows(t.name, rows, size).select(*t.key, F.struct(*t.value_columns).alias(_HELD))
         found = rows.join(held, list(t.key), "left").withColumn(_NEW, F.col(_HELD).isNull())
         row = F.struct(*t.value_columns)
@@ -245,9 +261,7 @@ class Warehouse(Mapping[str, DataFrame]):
         found.where(F.col(_NEW) | differs).select(*t.columns, _NEW).hint("rebalance").write.parquet(folder)
         written = self.spark.read.schema(f"{_NEW} boolean").parquet(folder)
         changed, new = written.agg(F.count(F.lit(1)), F.count_if(_NEW)).first()
-        if changed:
-            self.commit([current.with_changes(folder, new)])
-        return current.row_count + new
+        return current.with_changes(folder, new) if changed else current
 
     def retired_folders(self) -> DataFrame:
         """(table_name, folder): recorded folders that no current version reads any more.
