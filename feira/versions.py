@@ -47,11 +47,12 @@ class TableVersion:
         return replace(self, changes=[*self.changes, folder], row_count=self.row_count + new_rows, compacted=False)
 
 
-def record(spark: SparkSession, log: str, versions: Iterable[TableVersion]) -> None:
-    """Record new versions of some tables, together, in a single file."""
+def record(spark: SparkSession, log: str, versions: Iterable[TableVersion]) -> list[TableVersion]:
+    """Record new versions of some tables, together, in a single file; returns them with their time."""
     now = time.time_ns()
-    rows = [astuple(replace(v, recorded_at=now)) for v in versions]
-    spark.createDataFrame(rows, RECORDS).coalesce(1).write.mode("append").parquet(log)
+    stamped = [replace(v, recorded_at=now) for v in versions]
+    spark.createDataFrame([astuple(v) for v in stamped], RECORDS).coalesce(1).write.mode("append").parquet(log)
+    return stamped
 
 
 def recorded(spark: SparkSession, log: str, columns: str = RECORDS) -> DataFrame | None:
@@ -64,11 +65,13 @@ def recorded(spark: SparkSession, log: str, columns: str = RECORDS) -> DataFrame
         raise
 
 
-def latest(spark: SparkSession, log: str) -> dict[str, TableVersion]:
-    """The last recorded version of every table."""
+def latest(spark: SparkSession, log: str, before: int | None = None) -> dict[str, TableVersion]:
+    """The last recorded version of every table, or the last one ``before`` a time."""
     records = recorded(spark, log)
     if records is None:
         return {}
+    if before is not None:
+        records = records.where(F.col("recorded_at") < before)
     last = records.groupBy("table_name").agg(F.max_by(F.struct(*records.columns), "recorded_at").alias("v"))
     return {r["table_name"]: TableVersion(**r["v"].asDict()) for r in last.collect()}  # one row per table
 

@@ -196,8 +196,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def commit(self, versions: Sequence[TableVersion]) -> None:
         """Make new versions of some tables current, all or none."""
-        record(self.spark, self._log, versions)
-        for version in versions:
+        for version in record(self.spark, self._log, versions):
             self.versions[version.table_name] = version
             self._register(version)
 
@@ -263,6 +262,10 @@ class Warehouse(Mapping[str, DataFrame]):
         changed, new = written.agg(F.count(F.lit(1)), F.count_if(_NEW)).first()
         return current.with_changes(folder, new) if changed else current
 
+    def version_before(self, name: str, recorded_at: int) -> TableVersion | None:
+        """The version that a table had before the one recorded at a time."""
+        return latest(self.spark, self._log, recorded_at).get(spec(name).name)
+
     def retired_folders(self) -> DataFrame:
         """(table_name, folder): recorded folders that no current version reads any more.
 
