@@ -25,8 +25,8 @@ from .texts import text_function, with_fields, words_of
 
 UNKNOWN = "und"
 
-#: Words are scored in runs of so many characters at most, which keeps the products in range.
-LONGEST_RUN = 24
+#: After so many characters of a word, its products are brought back into range.
+RESCALE_AFTER = 24
 
 #: Brings a piece's probability times this, to the power of its length, near 1.
 _CHARACTER_SCALE = 12.0
@@ -46,6 +46,7 @@ class PieceLattice:
 
     def __init__(self, pieces: list[str]) -> None:
         self.pieces = len(pieces)
+        self.longest = max(map(len, pieces), default=0)
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(pieces):
             self.automaton.add_word(piece, i << 6 | len(piece))
@@ -56,6 +57,13 @@ class PieceLattice:
         flat = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64)
         return flat[::2] + 1, flat[1::2] & 63, flat[1::2] >> 6
 
+    def occurrences(self, words: list[str], times: list[int]) -> np.ndarray:
+        """How often each piece occurs in words that occur so many times."""
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        ends, _, pieces = self.arcs("\n".join(words))
+        word = np.searchsorted(starts, ends) - 1
+        return np.bincount(pieces, np.array(times)[word], self.pieces).astype(np.int64)
+
     def scaled(self, weights: np.ndarray) -> np.ndarray:
         """Piece probabilities for ``log_probabilities``, each times the scale for its length."""
         sizes = np.ones(len(weights))
@@ -71,24 +79,34 @@ class PieceLattice:
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]])
+        longest = int(lengths.max(initial=0))
         ends, sizes, pieces = self.arcs("\n".join(words))
         depth = ends - np.repeat(starts, lengths + 1)[ends - 1]  # characters from the word's start
-        order = np.argsort(depth.astype(np.int8), kind="stable")
+        order = np.argsort(depth.astype(np.int8 if longest < 128 else np.int64), kind="stable")
         ends, pieces, origins = ends[order], pieces[order], (ends - sizes)[order]
-        bounds = np.searchsorted(depth[order], np.arange(1, LONGEST_RUN + 2))
+        bounds = np.searchsorted(depth[order], np.arange(1, longest + 2))
         firsts = np.flatnonzero(np.concatenate([[True], ends[1:] != ends[:-1]])) if len(ends) else ends
         groups = np.searchsorted(firsts, bounds)
-        arcs = scaled[pieces]
+        by_length = np.argsort(-lengths, kind="stable")
+        reaching = np.searchsorted(-lengths[by_length], -np.arange(longest + 1), side="right")  # words of that length or more
         forward = np.zeros((int(lengths.sum()) + len(words) + 1, scaled.shape[1]))
         forward[starts] = 1.0
-        for d in range(1, int(lengths.max(initial=0)) + 1):
-            here = starts[lengths >= d] + d
+        logs = np.zeros((len(words), scaled.shape[1]))
+        for d in range(1, longest + 1):
+            alive = by_length[: reaching[d]]
+            here = starts[alive] + d
             forward[here] = forward[here - 1] * scaled[-1]
             a, b = bounds[d - 1], bounds[d]
             if a < b:
                 first = firsts[groups[d - 1] : groups[d]]
-                forward[ends[first]] += np.add.reduceat(forward[origins[a:b]] * arcs[a:b], first - a, axis=0)
-        return np.log(np.maximum(forward[starts + lengths], 1e-300)) - lengths[:, None] * np.log(_CHARACTER_SCALE)
+                forward[ends[first]] += np.add.reduceat(forward[origins[a:b]] * scaled[pieces[a:b]], first - a, axis=0)
+            if d % RESCALE_AFTER == 0:
+                factor = np.maximum(forward[here], 1e-300)
+                logs[alive] += np.log(factor)
+                for back in range(min(d, self.longest) + 1):  # no later piece starts before these places
+                    forward[here - back] /= factor
+        logs += np.log(np.maximum(forward[starts + lengths], 1e-300))
+        return logs - lengths[:, None] * np.log(_CHARACTER_SCALE)
 
 
 @dataclass(frozen=True)
@@ -127,8 +145,7 @@ def learn_languages(
                 words.setdefault(of, Counter()).update(words_of(data.as_py()))
                 documents[of] += 1
         for of, counts in words.items():
-            texts = b"\n".join([w for w in counts for _ in range(min(counts[w], 20))]).decode("utf-8", "replace")
-            found = np.bincount(lattice.arcs(texts.lower())[2], minlength=len(vocabulary))
+            found = lattice.occurrences([w.decode("utf-8", "replace").lower() for w in counts], list(counts.values()))
             seen = np.flatnonzero(found)
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([of] * (len(seen) + 1), pa.string()),
@@ -178,12 +195,7 @@ class _Scorer:
                 new = block
             if new:
                 texts = [w.decode("utf-8", "replace").lower() for w in new]
-                runs, firsts = texts, None
-                if max(map(len, texts)) > LONGEST_RUN:
-                    parts = [[t[i : i + LONGEST_RUN] for i in range(0, len(t), LONGEST_RUN)] for t in texts]
-                    runs, firsts = list(chain.from_iterable(parts)), np.cumsum([0, *map(len, parts)])[:-1]
-                scores = self.lattice.log_probabilities(runs, self.scaled)
-                scores = scores if firsts is None else np.add.reduceat(scores, firsts, axis=0)
+                scores = self.lattice.log_probabilities(texts, self.scaled)
                 first = len(self.places)
                 self.table[first : first + len(new)] = scores
                 self.places.update(zip(new, range(first, first + len(new))))

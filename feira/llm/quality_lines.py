@@ -1,10 +1,10 @@
 """Quality rules: repetition inside a text, and lines that recur across a host's documents.
 
 A line that many different documents of one host carry is boilerplate: menus,
-notices, footers.  Lines are normalised and hashed, different texts are counted
-per host and line, and lines in more than a share of the host's texts count as removed.  A document that
-loses most of its text that way, or that fails the rules on its own words, is
-rejected.
+notices, footers.  Lines are normalised and hashed, and different texts are counted
+per host and line.  Lines in more than a share of the host's texts are removed.  A
+document that loses most of its text that way, or that fails the rules on its own
+words, is rejected.
 
 Only DataFrame functions run on rows, and only hashes are shuffled.  Copies of a
 text count once; a line is counted per partition before the shuffle, so a line
@@ -84,44 +84,89 @@ def text_statistics(docs: DataFrame, text: str = "text", window: int = 8) -> Dat
     )
 
 
-def text_keys(host: str, text: str) -> dict[str, Column]:
-    """96 bits that identify a text within its host."""
-    return {"__text1": F.xxhash64(host, text), "__text2": F.hash(host, text)}
+#: Frequent lines up to this number (8 bytes each) are broadcast to every task.
+MOST_BROADCAST_LINES = 1_000_000
 
+#: Parts into which the documents of each host are dealt when its frequent lines are joined by a shuffle.
+HOST_PARTS = 64
 
-def boilerplate(docs: DataFrame, host: str, text: str, max_documents: int, max_share: float) -> DataFrame:
-    """Per text of a host, how many characters of its distinct lines recur in too many documents.
 
-    Too many are more than ``max_share`` of the host's different texts, and more than ``max_documents``.
-    Lines are compared without case (A-Z), digits and outer spaces.  Texts without
-    such lines have no row.
+def _line_keys(text: Column) -> Column:
+    """A hash for each ``\\n``-separated line, without case (A-Z), digits and outer spaces; NULL for blank lines."""
+    normal = F.split(F.translate(text, UPPER + _DIGITS, LOWER + "0" * 10), "\n")
+    trimmed = F.transform(normal, lambda line: F.btrim(line, F.lit(_SPACE)))
+    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def frequent_lines(docs: DataFrame, host: str, text: str, max_documents: int, max_share: float) -> DataFrame:
+    """(host_key, lines): per host, the keys of lines that recur in too many of its different texts.
+
+    Too many are more than ``max_share`` of the host's different texts, and more than
+    ``max_documents``.  A host therefore has at most ``1 / max_share`` times as many such
+    lines as its texts have on average.
     """
-    normal = F.translate(F.col(text), UPPER + _DIGITS, LOWER + "0" * 10)
-    lines = (
-        docs.select(
-            F.col(host).alias("__host"),
-            *[c.alias(n) for n, c in text_keys(host, text).items()],
-            F.explode(F.array_distinct(F.split(normal, r"[\x20\x09-\x0D]*\n[\x20\x09-\x0D]*"))).alias("line"),
-        )
-        .where("line <> ''")
-        .groupBy(F.xxhash64("__host", "line").alias("line"), F.xxhash64("__host").alias("host"), "__text1", "__text2")
-        .agg(F.max(F.length("line")).alias("chars"))
-    )
     texts = (
-        docs.select(F.xxhash64(host).alias("host"), *[c.alias(n) for n, c in text_keys(host, text).items()])
-        .distinct()
-        .groupBy("host")
-        .agg(F.count(F.lit(1)).alias("texts"))
+        docs.where(F.col(text).isNotNull())
+        .select(
+            F.xxhash64(host).alias("host_key"),
+            F.xxhash64(text).alias("text1"),
+            F.hash(text).alias("text2"),
+            F.array_distinct(_line_keys(F.col(text))).alias("lines"),
+        )
+        .groupBy("host_key", "text1", "text2")
+        .agg(F.first("lines").alias("lines"))
     )
-    frequent = (
-        lines.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("documents"), F.first("host").alias("host"))
+    # The NULL key occurs once for each text, so its count is the number of the host's texts.
+    keys = F.array_append(F.filter("lines", lambda key: key.isNotNull()), F.lit(None).cast("bigint"))
+    counts = (
+        texts.select("host_key", F.explode(keys).alias("line"))
+        .groupBy("host_key", "line")
+        .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > max_documents)
-        .join(texts, "host")
+        .checkpoint()
+    )
+    totals = counts.where("line IS NULL").select("host_key", F.col("documents").alias("texts"))
+    return (
+        counts.where("line IS NOT NULL")
+        .join(totals, "host_key")
         .where(F.col("documents") > max_share * F.col("texts"))
-        .select("line")
+        .groupBy("host_key")
+        .agg(F.collect_list("line").alias("lines"))
+    )
+
+
+def _with_frequent_lines(docs: DataFrame, frequent: DataFrame, host: str, text: str) -> DataFrame:
+    """Add ``__frequent``, the keys of the host's frequent lines, to every row."""
+    frequent = frequent.select(F.col("host_key").alias("__host"), F.col("lines").alias("__frequent")).checkpoint()
+    keyed = docs.withColumn("__host", F.xxhash64(host))
+    if (frequent.agg(F.sum(F.size("__frequent"))).first()[0] or 0) <= MOST_BROADCAST_LINES:
+        return keyed.join(F.broadcast(frequent), "__host", "left").drop("__host")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    return (
+        keyed.withColumn("__part", F.pmod(F.xxhash64(text), F.lit(HOST_PARTS)).cast("int"))
+        .join(frequent.withColumn("__part", parts), ["__host", "__part"], "left")
+        .drop("__host", "__part")
     )
-    return lines.join(frequent, "line").groupBy("__text1", "__text2").agg(F.sum("chars").alias("boilerplate_chars"))
+
+
+def _without_lines(text: Column, frequent: Column) -> Column:
+    """The text without the lines whose keys are among ``frequent``; the other lines stay as they are."""
+
+    def rest(keys: Column) -> Column:
+        return _with(
+            F.array_intersect(keys, frequent),
+            lambda found: F.when(F.size(found) == 0, text).otherwise(
+                F.array_join(
+                    F.filter(
+                        F.split(text, "\n"),
+                        lambda line, i: ~F.coalesce(F.array_contains(found, F.get(keys, i)), F.lit(False)),
+                    ),
+                    "\n",
+                )
+            ),
+        )
+
+    return F.when(frequent.isNull() | text.isNull(), text).otherwise(_with(_line_keys(text), rest))
 
 
 def judge_quality(
@@ -135,25 +180,28 @@ def judge_quality(
     max_share: float = 0.1,
     max_boilerplate: float = 0.8,
 ) -> DataFrame:
-    """Add the text's statistics, boilerplate_chars, base_failed and kept to every row.
+    """Add the text's statistics, clean_text, boilerplate_chars, base_failed and kept to every row.
+
+    ``clean_text`` is the text without the lines that recur in more than ``max_share`` of
+    the host's different texts, and in more than ``max_documents``; every occurrence goes.
+    ``boilerplate_chars`` counts the characters of words that went with them.
 
     ``base_failed`` marks texts with under ``min_words`` words or with over
     ``max_repeat_percent`` percent of words in repeated windows.  ``kept`` is false for
-    those, and for texts whose lines shared by more than ``max_share`` of the host's
-    different texts, and by more than ``max_documents``, make up over ``max_boilerplate`` of their characters.
+    those, and for texts that lost over ``max_boilerplate`` of their word characters.
 
-    NULL texts count as empty and fail; documents with a NULL host form one host.
-    Repeated rows get equal results.  Columns with the result's names are replaced.
+    NULL texts count as empty and fail, and their ``clean_text`` is NULL; documents with a
+    NULL host form one host.  Repeated rows get equal results.  Columns with the result's
+    names are replaced.
     """
-    removed = boilerplate(docs, host, text, max_documents, max_share)
+    frequent = frequent_lines(docs, host, text, max_documents, max_share)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    depleted = F.col("boilerplate_chars") > max_boilerplate * F.col("word_chars")
+    left = F.length(F.translate(F.coalesce("clean_text", F.lit("")), _SPACE, ""))
     return (
-        text_statistics(docs.drop("boilerplate_chars"), text, window)
-        .withColumns(text_keys(host, text))
-        .join(removed, ["__text1", "__text2"], "left")
-        .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0)))
+        _with_frequent_lines(text_statistics(docs, text, window), frequent, host, text)
+        .withColumn("clean_text", _without_lines(F.col(text), F.col("__frequent")))
+        .withColumn("boilerplate_chars", F.col("word_chars") - left)
         .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~F.col("base_failed") & ~depleted)
-        .drop("__text1", "__text2")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("boilerplate_chars") <= max_boilerplate * F.col("word_chars")))
+        .drop("__frequent")
     )

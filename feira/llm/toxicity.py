@@ -155,12 +155,11 @@ def learn_grammar(
     label: str = "toxic",
     learn_from: Column | None = None,
     most_documents: int = 8000,
-    most_entries: int = 5000,
 ) -> ToxicGrammar:
     """Learn insulting words, stems and the score's curve from labelled documents.
 
     ``learn_from`` selects rows of ``labels``.  The fit uses a sample of about
-    ``most_documents`` labelled documents and keeps the ``most_entries`` clearest words.
+    ``most_documents`` labelled documents, which also bounds the words and stems found.
     A document with contradicting labels counts as toxic.  Without labels of both
     kinds, the grammar is the built-in one.
     """
@@ -196,8 +195,8 @@ def learn_grammar(
     smooth = 0.5
     odds = F.log((F.col("toxic") + smooth) / (totals["toxic"] + 1)) - F.log((F.col("clean") + smooth) / (totals["clean"] + 1))
 
-    def clearest(table: DataFrame, key: str) -> dict[str, float]:
-        found = table.withColumn("weight", odds).where("toxic >= 3 AND weight >= 2").orderBy(F.desc("weight"), key).limit(most_entries)
+    def clear_entries(table: DataFrame, key: str) -> dict[str, float]:
+        found = table.withColumn("weight", odds).where("toxic >= 3 AND weight >= 2").select(key, "weight")
         return {r[key]: r["weight"] for r in found.collect()}
 
     stems = (
@@ -207,8 +206,8 @@ def learn_grammar(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("endings"), F.max("toxic").alias("most"))
         .where("endings >= 4 AND toxic >= 8 AND 2 * most <= toxic")  # not just one word and its neighbours
     )
-    words = {w: 2.0 for w in INSULTS} | clearest(counts.where("word <> ''"), "word")
-    grammar = ToxicGrammar(words, clearest(stems, "stem"))
+    words = {w: 2.0 for w in INSULTS} | clear_entries(counts.where("word <> ''"), "word")
+    grammar = ToxicGrammar(words, clear_entries(stems, "stem"))
     return _fit_curve(sample, grammar)
 
 

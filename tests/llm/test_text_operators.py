@@ -6,9 +6,11 @@ Texts with personal data, insults or licence notices are invented for these test
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -272,6 +274,34 @@ def test_forward_sum_equals_all_segmentations():
     assert got == pytest.approx([total(t) for t in texts])
 
 
+def test_long_words_are_scored_over_all_segmentations():
+    from feira.llm.languages import PieceLattice
+
+    rng = random.Random(3)
+    pieces = ["a", "b", "ab", "ba", "aba", "bbabb"]
+    lattice, weights = PieceLattice(pieces), np.array([[0.01, 0.3], [0.02, 0.1], [0.003, 0.1], [0.1, 0.1], [0.05, 0.1], [0.1, 0.2], [1e-5, 1e-5]])
+    texts = ["".join(rng.choices("ab", k=n)) for n in (100, 3, 24, 25, 48, 700)] + ["ab" * 20 + "é" * 30 + "ba" * 9, ""]
+    got = lattice.log_probabilities(texts, lattice.scaled(weights))
+    for text, found in zip(texts, got):
+        for of in range(2):
+            sums = [1.0] + [0.0] * len(text)  # plain sums over segmentations, in exact fractions
+            sums = list(map(Fraction, sums))
+            for end in range(1, len(text) + 1):
+                sums[end] = sums[end - 1] * Fraction(weights[-1, of])
+                for piece, weight in zip(pieces, weights[:, of]):
+                    if text[:end].endswith(piece):
+                        sums[end] += sums[end - len(piece)] * Fraction(weight)
+            total = sums[-1]
+            assert found[of] == pytest.approx(math.log(total.numerator) - math.log(total.denominator), abs=1e-6)
+
+
+def test_language_model_is_the_same_for_any_partitions(spark, model_file):
+    rows = [(f"the thing and the {'other ' * (i % 40)}thing", "en") for i in range(90)] + [("der die das und " * 30, "de")] * 9
+    table = spark.createDataFrame(rows, "text string, lang string")
+    one, many = (learn_languages(table.repartition(n), load_vocabulary(model_file)) for n in (1, 8))
+    assert one.languages == many.languages and np.array_equal(one.weights, many.weights) and np.array_equal(one.prior, many.prior)
+
+
 @pytest.mark.parametrize("block_chars", [benchmark_overlap.BLOCK_CHARS, 1500])
 def test_benchmark_overlap_against_plain_windows(spark, docs, block_chars):
     texts = odd_texts()
@@ -350,7 +380,46 @@ def test_frequent_lines_depend_on_the_size_of_the_host(spark):
     rows += [(100 + i, f"{'an ordinary sentence' if i < 1100 else 'x' + name(i)}\n{name(i)}", "large") for i in range(12_000)]
     judged = quality_lines.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     found = {(r["source"], r["boilerplate_chars"]): r["count"] for r in judged.groupBy("source", "boilerplate_chars").count().collect()}
-    assert found == {("small", len("the same notice")): 40, ("large", 0): 12_000}
+    assert found == {("small", len("thesamenotice")): 40, ("large", 0): 12_000}
+
+
+@pytest.mark.parametrize("most_broadcast", [quality_lines.MOST_BROADCAST_LINES, 0])
+def test_clean_texts_and_verdicts_against_plain_removal(spark, monkeypatch, most_broadcast):
+    """Made-up hosts whose texts mix own lines with notices, some of them repeated within a text."""
+    monkeypatch.setattr(quality_lines, "MOST_BROADCAST_LINES", most_broadcast)
+    rng = random.Random(8)
+    own = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randint(3, 30)))
+    notices = ["  Page 12 of the SAME shop ", "all rights are kept by the people who run this shop\t", "menu"]
+    texts = [None, "", "\n", " \n menu", *notices]
+    for _ in range(80):
+        lines = [own() for _ in range(rng.randint(1, 3))] + rng.choices(notices, k=rng.randint(0, 9)) + [""] * rng.randint(0, 2)
+        texts.append("\n".join(rng.sample(lines, len(lines))))
+    rows = [(i, t, rng.choice(["h1", "h2", None]), "theirs") for i, t in enumerate(texts)]
+    rows += [(1000 + i, "one copied line of many copies\n" + texts[-1], "h1", "") for i in range(40)]
+    judged = quality_lines.judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string, clean_text string"),
+        max_documents=3, max_share=0.2, max_boilerplate=0.5,
+    ).collect()
+    assert len(judged) == len(rows)
+
+    normal = lambda line: re.sub("[0-9]", "0", line.lower()).strip(" \t\n\x0b\x0c\r")
+    by_host = collections.defaultdict(set)
+    for _, t, host, _ in rows:
+        if t is not None:
+            by_host[host].add(t)
+    frequent = {}
+    for host, different in by_host.items():
+        counts = collections.Counter(line for t in different for line in {normal(x) for x in t.split("\n")} if line)
+        frequent[host] = {line for line, n in counts.items() if n > 3 and n > 0.2 * len(different)}
+    assert all(frequent.values())
+    solid = lambda t: len(re.sub(r"[\x20\x09-\x0D]", "", t or ""))
+    for row in judged:
+        t = row["text"]
+        clean = None if t is None else "\n".join(x for x in t.split("\n") if normal(x) not in frequent[row["source"]])
+        assert row["clean_text"] == clean
+        assert row["boilerplate_chars"] == solid(t) - solid(clean)
+        assert row["kept"] == (not row["base_failed"] and solid(t) - solid(clean) <= 0.5 * solid(t))
+    assert {r["kept"] for r in judged if not r["base_failed"]} == {True, False}
 
 
 def test_text_queries_return_a_row_for_each_document(spark):
