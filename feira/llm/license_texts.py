@@ -22,21 +22,54 @@ from .texts import text_function, with_fields, words_of
 #: Phrases that name a licence wherever they occur.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-#: Notices and opening clauses of public licences, as their publishers word them.
+#: Notices and whole texts of public licences, as their publishers word them.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [version] 2 0 [the license]",
     "mit-notice": "released|licensed under the [terms of the] mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-    "and associated documentation files the software to deal in the software without restriction",
+    "and associated documentation files the software to deal in the software without restriction including without "
+    "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+    "and to permit persons to whom the software is furnished to do so subject to the following conditions "
+    "the above copyright notice and this permission notice [including the next paragraph] shall be included in all "
+    "copies or substantial portions of the software "
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and [non] noninfringement|infringement "
+    "in no event shall {12} be liable for any claim damages or other liability whether in an action of contract tort "
+    "or otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+    "isc-text": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all copies "
+    "the software is provided as is and {8} disclaims all warranties with regard to this software including all implied "
+    "warranties of merchantability and fitness in no event shall {8} be liable for any special direct indirect or "
+    "consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of "
+    "contract negligence or other tortious action arising out of or in connection with the use or performance of this "
+    "software",
     "gpl-notice": "[this {6} is] licensed under the gnu [lesser|affero] general public license [as published by the free "
     "software foundation] [either] version {2}",
     "cc-by": "licensed under [a] [the] cc|creative [commons] by|attribution [nc|noncommercial] [sa|sharealike] "
     "[nd|noderivatives] [4|3|2|1] [0|5] [international] [license]",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-    "provided that the following conditions are met",
+    "bsd-2-clause": "{bsd_conditions} {bsd_disclaimer}",
+    "bsd-3-clause": "{bsd_conditions} [3] neither the name of {12} nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission {bsd_disclaimer}",
     "all-rights-reserved": "copyright [c] {8} all rights reserved",
 }
 
+#: Wording that several templates share, by the name that stands for it in braces.
+SHARED_WORDING = {
+    "bsd_conditions": "redistribution and use in source and binary forms with or without modification are permitted "
+    "provided that the following conditions are met "
+    "[1] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer "
+    "[2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+    "following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd_disclaimer": "this software is provided by {12} as is and any express or implied warranties including but not "
+    "limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed "
+    "in no event shall {12} be liable for any direct indirect incidental special exemplary or consequential damages "
+    "including but not limited to procurement of substitute goods or services loss of use data or profits or business "
+    "interruption however caused and on any theory of liability whether in contract strict liability or tort including "
+    "negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of "
+    "such damage",
+}
+
 
 @dataclass(frozen=True)
 class TokenAutomaton:
@@ -75,6 +108,8 @@ class TokenAutomaton:
 
 def compile_template(template: str) -> TokenAutomaton:
     """A token automaton for a template; its first mandatory or optional word has to be a plain word."""
+    for name, wording in SHARED_WORDING.items():
+        template = template.replace("{" + name + "}", wording)
     moves: list[dict[str | None, tuple[int, ...]]] = [{}]
     free: list[list[int]] = [[]]
     mandatory, opened = 0, []
