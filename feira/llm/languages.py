@@ -87,13 +87,12 @@ class PieceLattice:
         bounds = np.searchsorted(depth[order], np.arange(1, longest + 2))
         firsts = np.flatnonzero(np.concatenate([[True], ends[1:] != ends[:-1]])) if len(ends) else ends
         groups = np.searchsorted(firsts, bounds)
-        by_length = np.argsort(-lengths, kind="stable")
-        reaching = np.searchsorted(-lengths[by_length], -np.arange(longest + 1), side="right")  # words of that length or more
         forward = np.zeros((int(lengths.sum()) + len(words) + 1, scaled.shape[1]))
         forward[starts] = 1.0
         logs = np.zeros((len(words), scaled.shape[1]))
+        alive = np.arange(len(words))
         for d in range(1, longest + 1):
-            alive = by_length[: reaching[d]]
+            alive = alive[lengths[alive] >= d]
             here = starts[alive] + d
             forward[here] = forward[here - 1] * scaled[-1]
             a, b = bounds[d - 1], bounds[d]
