@@ -8,7 +8,8 @@ domain knowledge about tables lives here and nowhere else.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -54,6 +55,18 @@ class TableSpec:
     def value_columns(self) -> list[str]:
         return [c for c in self.columns if c not in self.key]
 
+    def with_columns(self, names: Iterable[str]) -> TableSpec:
+        """The same table as an extract with fewer columns has it; the key must be among them."""
+        names = set(names)
+        if not names.issuperset(self.key) or not names.issubset(self.columns):
+            raise ValueError(f"{self.name}: needs its key and no unknown columns, got {sorted(names)}")
+        return replace(
+            self,
+            schema=T.StructType([f for f in self.schema if f.name in names]),
+            references={c: parent for c, parent in self.references.items() if c in names},
+            fixed_width={c: width for c, width in self.fixed_width.items() if c in names},
+        )
+
 
 CUSTOMERS = TableSpec(
     name="customers",

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from .catalog import EXTRACT_NAMES, spec
 from .operators import history
 from .operators.keyed import greatest_per_key
-from .plans import facts, incremental, keys, marts, models, profiling, quality, reports, staging, updates
+from .plans import facts, incremental, keys, marts, models, profiling, quality, reports, sales, staging, updates
 from .plans.raw_staging import model_columns
 from .plans.tables import loaded_tables
 from .sources.extracts import read_extract, read_extract_raw, read_order_updates
+from .stored_checks import refresh_checks, run_checks
 from .warehouse import LoadError, Warehouse, fresh_warehouse, scratch_root
 
 
@@ -173,6 +174,16 @@ def quality_checks_marts(spark: SparkSession, source: str) -> DataFrame:
     return quality.quality_checks_marts(loaded_tables(spark, source))
 
 
+def quality_checks_after_update(spark: SparkSession, source: str) -> DataFrame:
+    """Failures of all 93 declared checks before and after the order updates, with only the changed rows checked again."""
+    wh = fresh_warehouse(spark)
+    wh.ingest(source)
+    wh.register_models()
+    run_checks(wh)
+    wh.apply_order_updates(read_order_updates(spark, source))
+    return refresh_checks(wh)
+
+
 # -- reports ---------------------------------------------------------------
 
 def top_sellers_per_state(spark: SparkSession, source: str) -> DataFrame:
@@ -443,6 +454,16 @@ def preview_delivery_changes(spark: SparkSession, source: str) -> DataFrame:
     return facts.preview_delivery_changes(loaded_tables(spark, source), read_order_updates(spark, source))
 
 
+def categories_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of product categories in the same orders, and how much more often than by chance."""
+    return sales.categories_bought_together(loaded_tables(spark, source))
+
+
+def category_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Items that each category is expected to sell in each of twelve weeks, beside those sold."""
+    return sales.category_sales_forecast(loaded_tables(spark, source))
+
+
 # -- published results -----------------------------------------------------
 
 def order_facts(spark: SparkSession, source: str) -> DataFrame:

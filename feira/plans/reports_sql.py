@@ -250,3 +250,14 @@ SELECT o.order_id, o.order_status, o.is_delivered, o.purchased_at, o.delivered_c
         WHERE r.order_id = o.order_id AND review_score BETWEEN 1 AND 5) AS avg_review_score
 FROM stg_orders o LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
 """
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = STAGING_SQL + """
+, h AS (SELECT DISTINCT i.order_id, p.category_name FROM stg_order_items i JOIN stg_products p ON i.product_id = p.product_id
+        WHERE p.category_name IS NOT NULL),
+c AS (SELECT category_name, count(*) AS qty FROM h GROUP BY 1),
+j AS (SELECT a.category_name AS category_a, b.category_name AS category_b, count(*) AS qty_orders
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.category_name < b.category_name GROUP BY 1, 2)
+SELECT category_a, category_b, qty_orders, a.qty AS qty_orders_a, b.qty AS qty_orders_b,
+       qty_orders * CAST((SELECT count(DISTINCT order_id) FROM h) AS DOUBLE) / (CAST(a.qty AS DOUBLE) * b.qty) AS lift
+FROM j JOIN c a ON category_a = a.category_name JOIN c b ON category_b = b.category_name
+"""

@@ -25,7 +25,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,17 +182,28 @@ class Warehouse(Mapping[str, DataFrame]):
         self.written.setdefault(name, []).append(folder)
         return folder
 
-    def _register(self, version: TableVersion) -> None:
-        """Let the catalogue read a table from the folders of ``version``."""
+    def _reading(self, version: TableVersion) -> str:
+        """The query that reads the rows of a version.
+
+        A folder written before the table gained a column is read with NULL there.
+        """
+        columns = T.StructType.fromDDL(version.columns).names
         parts = []
         for folder in version.folders:
-            part = f"`{self.database}`.`_{version.table_name}_{folder.rsplit('/', 1)[1].replace('-', '_')}`"
+            name = f"_{version.table_name}_{folder.rsplit('/', 1)[1].replace('-', '_')}_{len(columns)}"
+            part = f"`{self.database}`.`{name}`"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {part} ({version.columns}) USING parquet LOCATION '{folder}'")
             parts.append(part)
-        columns = T.StructType.fromDDL(version.columns).names
         key = TABLES[version.table_name].key if version.table_name in TABLES else ()
-        view = f"`{self.database}`.`{version.table_name}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {view_text(parts, columns, key)}")
+        return view_text(parts, columns, key)
+
+    def _register(self, version: TableVersion) -> None:
+        """Let the catalogue read a table from the folders of ``version``."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{version.table_name}` AS {self._reading(version)}")
+
+    def rows_at(self, version: TableVersion) -> DataFrame:
+        """The rows of a table in one of its versions."""
+        return self.spark.sql(self._reading(version))
 
     def commit(self, versions: Sequence[TableVersion]) -> None:
         """Make new versions of some tables current, all or none."""
@@ -208,24 +219,27 @@ class Warehouse(Mapping[str, DataFrame]):
         return TableVersion(name, _ddl(df.schema), folder, [], rows, compacted)
 
     def _typed(self, table: TableSpec, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c).cast(f.dataType) for c, f in zip(table.columns, table.schema.fields)])
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in table.schema if f.name in df.columns])
 
     def publish(self, name: str, df: DataFrame) -> int:
         """Replace the whole content of a table by ``df``; returns the number of rows."""
         t = spec(name)
-        version = self.write_base(t.name, self._typed(t, df))
+        version = self.write_base(t.name, self._typed(t, df.select(*t.columns)))
         self.commit([version])
         return version.row_count
 
-    def stored_rows(self, name: str, keys: DataFrame, size: int, key: Sequence[str] | None = None) -> DataFrame:
+    def stored_rows(self, name: str, keys: DataFrame, size: int, key: Sequence[str] | None = None,
+                    version: TableVersion | None = None) -> DataFrame:
         """Rows of a table whose ``key`` (default: its own key) is in ``keys``, which has ``size`` rows at most.
 
         The keys of a small batch go to all workers, so the table is read but not shuffled.
+        With ``version`` the rows are those that the table had, or will have, in that version.
         """
         key = list(key or spec(name).key)
         wanted = keys.select(*key)
-        rows = self[name].join(F.broadcast(wanted) if size <= SMALL_BATCH else wanted, key, "left_semi")
-        return rows.select(*self[name].columns)
+        table = self.rows_at(version) if version else self[name]
+        rows = table.join(F.broadcast(wanted) if size <= SMALL_BATCH else wanted, key, "left_semi")
+        return rows.select(*table.columns)
 
     def merge(self, name: str, rows: DataFrame, size: int, only_greater: bool = False) -> int:
         """Store ``rows``, one per key, over the table's: only those that are new or differ are written.
@@ -245,19 +259,33 @@ class Warehouse(Mapping[str, DataFrame]):
 
         Its last folder has the rows that are new or differ.  ``commit`` makes it
         current, together with other tables if need be.
+
+        Columns that only ``rows`` have are added to the table, in file order, with NULL
+        in its earlier rows, which are not written again.  Columns that only the table
+        has keep their stored values, and are NULL in new rows.
         """
         t = spec(name)
         current = self.versions[t.name]
+        stored = T.StructType.fromDDL(current.columns).names
+        gained = set(rows.columns) - set(stored)
+        if gained and current.row_count:
+            current = replace(current, columns=_ddl(T.StructType([f for f in t.schema if f.name in {*stored, *gained}])))
         if not size:
             return current
         if not current.row_count:
-            return self.write_base(t.name, self._typed(t, rows))
-        held = self.stored_rows(t.name, rows, size).select(*t.key, F.struct(*t.value_columns).alias(_HELD))
-        found = rows.join(held, list(t.key), "left").withColumn(_NEW, F.col(_HELD).isNull())
-        row = F.struct(*t.value_columns)
+            empty = {f.name: F.lit(None).cast(f.dataType) for f in t.schema if f.name in stored and f.name not in rows.columns}
+            return self.write_base(t.name, self._typed(t, rows.withColumns(empty)))
+        values = [c for c in t.value_columns if c in rows.columns]
+        kept = [c for c in t.value_columns if c in stored and c not in rows.columns]
+        held = self.stored_rows(t.name, rows, size, version=current).select(
+            *t.key, F.struct(*values).alias(_HELD), *kept, F.lit(False).alias(_NEW)
+        )
+        found = rows.join(held, list(t.key), "left").withColumn(_NEW, F.col(_NEW).isNull())
+        row = F.struct(*values)
         differs = row > F.col(_HELD) if only_greater else ~row.eqNullSafe(F.col(_HELD))
         folder = self.new_folder(t.name)
-        found.where(F.col(_NEW) | differs).select(*t.columns, _NEW).hint("rebalance").write.parquet(folder)
+        columns = [c for c in t.columns if c in {*rows.columns, *kept}]
+        found.where(F.col(_NEW) | differs).select(*columns, _NEW).hint("rebalance").write.parquet(folder)
         written = self.spark.read.schema(f"{_NEW} boolean").parquet(folder)
         changed, new = written.agg(F.count(F.lit(1)), F.count_if(_NEW)).first()
         return current.with_changes(folder, new) if changed else current
@@ -329,36 +357,46 @@ class Warehouse(Mapping[str, DataFrame]):
         )
         return reduced.select(*table.key, *[F.col(f"{_BEST}.{c}").alias(c) for c in values], _ROWS, _BAD)
 
-    def upsert(self, name: str, extract: DataFrame) -> LoadResult:
-        """Validate a batch and upsert it into a typed table, all or nothing.
+    def reduced_batch(self, table: TableSpec, extract: DataFrame) -> tuple[DataFrame, int, int]:
+        """A batch cut to one row per key and stored, with its number of rows and of keys.
 
-        Rejects the batch when a key column is NULL, a fixed-width value is
-        too long, or (after reduction) a non-NULL enforced reference has no
-        parent row.  Otherwise each key keeps its greatest row, which is
-        inserted or overwrites every non-key column.  Raises ``LoadError`` on
-        rejection; the table is then unchanged.
+        Raises ``LoadError`` on a NULL key or an over-long fixed-width value.
         """
-        t = spec(name)
-        self.ensure_tables()
-        batch = prepare_batch(extract.select(*t.columns), t)
-        counted = self._reduce_and_count(t, batch).checkpoint(eager=True)
+        counted = self._reduce_and_count(table, prepare_batch(extract.select(*table.columns), table)).checkpoint(eager=True)
         totals = counted.agg(
             F.coalesce(F.sum(_ROWS), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum(F.when(any_null(t.key), F.col(_ROWS))), F.lit(0)).alias("null_keys"),
+            F.coalesce(F.sum(F.when(any_null(table.key), F.col(_ROWS))), F.lit(0)).alias("null_keys"),
             F.count_if(F.col(_BAD)).alias("bad"),
             F.count(F.lit(1)).alias("keys"),
         ).first()
+        rows = int(totals["rows"])
         if totals["null_keys"]:
-            raise LoadError(f"{t.name}: {totals['null_keys']} rows with a NULL key", int(totals["rows"]))
+            raise LoadError(f"{table.name}: {totals['null_keys']} rows with a NULL key", rows)
         if totals["bad"]:
-            raise LoadError(f"{t.name}: {totals['bad']} keys with an over-long fixed-width value", int(totals["rows"]))
-        reduced = counted.select(*t.columns)
+            raise LoadError(f"{table.name}: {totals['bad']} keys with an over-long fixed-width value", rows)
+        return counted.select(*table.columns), rows, totals["keys"]
+
+    def upsert(self, name: str, extract: DataFrame, columns: Sequence[str] | None = None) -> LoadResult:
+        """Validate a batch and upsert it into a typed table, all or nothing.
+
+        Rejects the batch when a key column is NULL, a fixed-width value is
+        too long, or (after reduction) a non-NULL enforced reference has no
+        parent row.  Otherwise each key keeps its greatest row, which is
+        inserted or overwrites every non-key column.  Raises ``LoadError`` on
+        rejection; the table is then unchanged.
+
+        ``columns`` names the columns that the extract has, if not all of the table's
+        specification.  The others are left as they are; see ``merged`` for columns that
+        the stored table lacks.
+        """
+        t = spec(name) if columns is None else spec(name).with_columns(columns)
+        self.ensure_tables()
+        reduced, rows, keys = self.reduced_batch(t, extract)
         for column, parent in t.references.items():
             parent_key = spec(parent).key[0]
             if not orphan_rows(reduced, column, self[parent], parent_key).isEmpty():
-                raise LoadError(f"{t.name}.{column}: values without a row in {parent}", int(totals["rows"]))
-        final_rows = self.merge(t.name, reduced, totals["keys"])
-        return LoadResult(t.name, int(totals["rows"]), final_rows, "loaded")
+                raise LoadError(f"{t.name}.{column}: values without a row in {parent}", rows)
+        return LoadResult(t.name, rows, self.merge(t.name, reduced, keys), "loaded")
 
     def ingest(self, source: str, reader: Callable[[SparkSession, str, TableSpec], DataFrame] = read_extract,
                tables: Iterable[str] | None = None) -> DataFrame:
