@@ -11,8 +11,8 @@ every write of a micro-batch is idempotent:
   replaced on replay, never appended twice;
 * marts shift their sums by the rows that a batch changes, in one record with the table.
 
-Streams that need only Spark's own state (windowed counts, de-duplication)
-use the native operators with a watermark or state store instead.
+Windowed counts need only Spark's own state: they use the native operators
+with a watermark instead.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..catalog import ORDER_ITEMS, ORDERS, REVIEWS, TableSpec
-from ..operators.keyed import greatest_per_key, merge_greatest, upsert
+from ..operators.keyed import greatest_per_key, merge_greatest
 from ..plans.updates import typed_updates, with_reason
 from ..warehouse import Warehouse
 from .marts import merge_order_items, merge_orders
@@ -176,6 +176,67 @@ def start_order_updates_ingest(spark: SparkSession, wh: Warehouse, landing: str,
     return _start(stream.parquet(landing), handle, checkpoint, available_now)
 
 
+# -- alerts ----------------------------------------------------------------
+
+def low_score_reviews(reviews: DataFrame, seller_orders: DataFrame) -> DataFrame:
+    """(seller_id, day, review_id): distinct reviews scored 1, for every seller of the reviewed order.
+
+    ``seller_orders`` is a static table of distinct (order_id, seller_id).
+    """
+    ones = reviews.where(F.col("review_score") == 1).select(
+        "review_id", "order_id", F.to_date("review_creation_date").alias("day")
+    )
+    return ones.join(seller_orders, on="order_id", how="inner").select("seller_id", "day", "review_id").distinct()
+
+
+def low_score_counts(found: DataFrame) -> DataFrame:
+    """Distinct reviews per seller and day; ``found`` has rows of :func:`low_score_reviews`, repeats included."""
+    return found.distinct().groupBy("seller_id", "day").agg(F.count(F.lit(1)).alias("qty_reviews"))
+
+
+def start_low_score_alerts(spark: SparkSession, landing: str, seller_orders: DataFrame, state_dir: str,
+                           raised_dir: str, checkpoint: str, threshold: int = 3, available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Raise an alert per (seller, day) once it reaches ``threshold`` reviews scored 1.
+
+    The reviews scored 1 of batch ``n`` are kept in ``state_dir/_reviews/batch=n``, and the
+    days that a batch touches are counted anew from all kept reviews, however late they are.
+    The alert table after batch ``n`` is written to ``state_dir/batch=n``;
+    the alerts a batch raises are those absent from the table of batch ``n-1``,
+    written to ``raised_dir/batch=n``.
+    All are replaced on replay, so each alert is raised once.
+
+    Every micro-batch reads ``seller_orders``: store it first if it is costly to compute.
+    """
+    kept_schema = "seller_id string, day date, review_id string"
+    alert_schema = "seller_id string, day date, qty_reviews bigint"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        kept = f"{state_dir}/_reviews"
+        low_score_reviews(batch, seller_orders).write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
+        first, last = (
+            spark_.read.schema(kept_schema).parquet(f"{kept}/batch={batch_id}").agg(F.min("day"), F.max("day")).first()
+        )
+        touched = F.col("day").isNull()
+        if first is not None:
+            touched = touched | F.col("day").between(first, last)
+        if batch_id == 0:
+            previous = spark_.createDataFrame([], alert_schema)
+        else:
+            previous = spark_.read.schema(alert_schema).parquet(f"{state_dir}/batch={batch_id - 1}")
+        counts = low_score_counts(spark_.read.schema(kept_schema).parquet(kept).where(touched).drop("batch"))
+        alerts = previous.where(~touched).unionByName(counts.where(F.col("qty_reviews") >= threshold))
+        alerts.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        alerts = spark_.read.schema(alert_schema).parquet(f"{state_dir}/batch={batch_id}")
+        known = previous.select(F.col("seller_id").alias("known_seller"), F.col("day").alias("known_day"))
+        same = (F.col("seller_id") == F.col("known_seller")) & F.col("day").eqNullSafe(F.col("known_day"))
+        alerts.join(known, same, "left_anti").write.mode("overwrite").parquet(f"{raised_dir}/batch={batch_id}")
+
+    stream = file_stream(spark, landing, REVIEWS, max_files_per_trigger=max_files_per_trigger)
+    return _start(stream, handle, checkpoint, available_now)
+
+
 # -- native stateful streams -------------------------------------------------
 
 def hourly_orders(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
@@ -209,49 +270,3 @@ def start_hourly_orders(spark: SparkSession, landing: str, out_dir: str, checkpo
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-def low_score_counts(reviews: DataFrame, seller_orders: DataFrame) -> DataFrame:
-    """Distinct reviews scored 1 per seller and creation day, from a review stream.
-
-    ``seller_orders`` is a static table of distinct (order_id, seller_id);
-    the stream-static join fans a review out to every seller of its order.
-    De-duplication state keeps each review id once per seller and day.
-    """
-    ones = reviews.where(F.col("review_score") == 1).select(
-        "review_id", "order_id", F.to_date("review_creation_date").alias("day")
-    )
-    pairs = ones.join(seller_orders, on="order_id", how="inner").select("seller_id", "day", "review_id")
-    return pairs.dropDuplicates(["seller_id", "day", "review_id"]).groupBy("seller_id", "day").agg(
-        F.count(F.lit(1)).alias("qty_reviews")
-    )
-
-
-def start_low_score_alerts(spark: SparkSession, landing: str, seller_orders: DataFrame, state_dir: str,
-                           raised_dir: str, checkpoint: str, threshold: int = 3, available_now: bool = True,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Raise an alert per (seller, day) once it reaches ``threshold`` reviews scored 1.
-
-    The alert table after batch ``n`` is written to ``state_dir/batch=n``;
-    the alerts a batch raises are those of its updated counts absent from
-    the table of batch ``n-1``, written to ``raised_dir/batch=n``.
-    Both are replaced on replay, so each alert is raised once.
-    """
-    counts = low_score_counts(file_stream(spark, landing, REVIEWS, max_files_per_trigger=max_files_per_trigger),
-                              seller_orders)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        schema = "seller_id string, day date, qty_reviews bigint"
-        if batch_id == 0:
-            previous = spark_.createDataFrame([], schema)
-        else:
-            previous = spark_.read.schema(schema).parquet(f"{state_dir}/batch={batch_id - 1}")
-        hot = batch.where(F.col("qty_reviews") >= threshold)
-        raised = hot.join(previous.select("seller_id", "day"), on=["seller_id", "day"], how="left_anti")
-        raised.write.mode("overwrite").parquet(f"{raised_dir}/batch={batch_id}")
-        upsert(previous, hot, ["seller_id", "day"]).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
