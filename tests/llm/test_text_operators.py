@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feira.llm import benchmark_overlap, license_texts, personal_data, queries, quality_lines, repeated_passages
 from feira.llm.fingerprints import simhash
 from feira.llm.languages import identify_languages, learn_languages, load_vocabulary
-from feira.llm.piece_codec import PieceCodec, decode_texts, encode_texts
+from feira.llm.piece_codec import Memory, PieceCodec, decode_texts, encode_texts
 from feira.llm.simhash_groups import SMALL_ENTRY, simhash_groups
 from feira.llm.toxicity import INSULTS, ToxicGrammar, _Symbols, clause_sums, learn_grammar, score_toxicity
 from feira.llm.url_templates import judge_urls
@@ -387,6 +387,16 @@ def test_codec_equals_the_library(spark, docs, model_file):
         assert row["token_ids"] == library.encode(row["text"] or "") and row["decoded"] == (row["text"] or "")
 
 
+def test_frequent_words_stay_remembered_among_many_rare_ones():
+    memory = Memory(100)
+    for i in range(1_000):  # made-up words
+        memory[f"rare{i}"] = i
+        if memory["often"] is None:
+            assert i == 0
+            memory["often"] = -1
+    assert len(memory) + len(memory.older) <= 100 and memory["rare1"] is None and memory["rare999"] == 999
+
+
 def test_quality_statistics_against_plain_counts(spark, docs):
     more = ["a b c d e f g h " * 4, "line one\nline one\n \nline two", "#* x $%&|<>", "aa bb cc dd ee ff gg hh ii aa bb cc dd ee ff gg hh"]
     table = docs.unionByName(spark.createDataFrame([(800 + i, t, "s", "") for i, t in enumerate(more)], SCHEMA))
