@@ -132,9 +132,8 @@ def plain_likelihood(texts, learned, order):
     seen = collections.defaultdict(collections.Counter)
 
     def steps(text):
-        for word in [*lower(text).encode().split(), b"\n"]:
-            coded = b" " * order + word + (b"" if word == b"\n" else b" ")
-            yield from ((coded[i - order : i], coded[i]) for i in range(order, len(coded)))
+        coded = b" " * order + b" ".join([*lower(text).encode().split(), b"\n"])
+        yield from ((coded[i - order : i], coded[i]) for i in range(order, len(coded)))
 
     for text in learned:
         for context, byte in steps(text):
