@@ -257,6 +257,13 @@ def test_compact_windows_cover_every_run_once():
             assert holding == [start + int(hashes[start:stop].argmin())]
 
 
+def test_window_centres_are_those_of_the_compact_windows():
+    hashes = np.random.default_rng(3).permutation(900).astype(np.uint64)
+    for least in (1, 2, 17, 46, 900, 901):
+        expected = sorted(centre for _, centre, _ in repeated_passages.compact_windows(hashes, least))
+        assert repeated_passages.window_centres(hashes, least).tolist() == expected
+
+
 def test_self_repeating_texts_share_every_place():
     """Two made-up texts hold one passage four and three times; every place is reported, not every combination."""
     passage = [b"w%d" % i for i in range(60)]
@@ -289,6 +296,39 @@ def test_edited_passages_are_found(spark):
     assert len(pairs) >= 380
 
 
+def test_passages_with_a_word_added_or_removed_are_found(spark):
+    """Made-up passages of 50 to 89 words; the partner has one word more or less in the middle."""
+    words_of = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    rows = []
+    for i in range(160):
+        passage = words_of(f"p{i}", 51 + i // 4)
+        middle = len(passage) // 2
+        edited = [*passage[:middle], *(["added"] if i % 2 else []), *passage[middle + 1 - i % 2 :]]
+        for side, p in enumerate((passage, edited)):
+            rows.append((2 * i + side, " ".join([*words_of(f"a{side}n{i}", 40 * side), *p, *words_of(f"b{side}n{i}", 40)])))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["other_doc_id"], r["doc_id"]) for r in found} == {(2 * i, 2 * i + 1) for i in range(160)}
+    texts = dict(rows)
+    for r in found:
+        a = texts[r["doc_id"]].split()[r["first_word"] : r["last_word"] + 1]
+        b = texts[r["other_doc_id"]].split()[r["other_first_word"] : r["other_last_word"] + 1]
+        one, other = ({tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (a, b))
+        assert min(len(a), len(b)) >= 50
+        assert r["similarity"] == len(one & other) / len(one | other) >= 0.8
+
+
+def test_passages_that_the_first_document_only_quotes_are_found(spark):
+    """Made-up texts: the second and third share 50 words, of which the first, of smallest id, holds 45 or fewer."""
+    words_of = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    rows = []
+    for i in range(100):
+        passage = words_of(f"p{i}", 50)
+        for side, p in enumerate((passage[: 45 - i % 15], passage, passage)):
+            rows.append((3 * i + side, " ".join([*words_of(f"a{side}n{i}", 30), *p, *words_of(f"b{side}n{i}", 30)])))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(3 * i + 1, 3 * i + 2) for i in range(100)} <= {(r["other_doc_id"], r["doc_id"]) for r in found}
+
+
 def test_languages_on_held_out_documents(spark, model_file):
     rng = random.Random(4)
     stems = {"en": ["the", "ing", "and", "sh", "tion"], "de": ["sch", "ein", "ung", "ich", "der"]}
