@@ -113,3 +113,7 @@ def test_a_buyer_of_all_bestsellers_gets_ten_others(spark, small):
     tables["order_items"] = tables["order_items"].unionByName(more)
     got = models.product_recommendations(tables).where(F.col("customer_unique_id") == order["customer_unique_id"]).toPandas()
     assert sorted(got["rank"]) == list(range(1, 11)) and not set(got.product_id) & set(best)
+
+
+def test_review_model_reads_the_tables_once(spark, small):
+    assert jobs.review_low_score_model(spark, small).inputFiles() == []  # its rows come from the stored features
