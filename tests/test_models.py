@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feira import jobs
-from feira.plans import staging
+from feira.plans import models, staging
 from feira.plans.tables import loaded_tables
 
 
@@ -117,3 +117,10 @@ def test_a_buyer_of_all_bestsellers_gets_ten_others(spark, small):
 
 def test_review_model_reads_the_tables_once(spark, small):
     assert jobs.review_low_score_model(spark, small).inputFiles() == []  # its rows come from the stored features
+
+
+def test_training_parts_keep_their_size_as_orders_grow(spark, small, monkeypatch):
+    monkeypatch.setattr(models, "PART_ORDERS", 10)
+    tables = loaded_tables(spark, small)
+    orders = tables["orders"].count()
+    assert models._purchases(tables).rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, -(-orders // 10))
