@@ -7,13 +7,14 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from feira.llm.dataset_manifest import verify_rows
 from feira.llm.ranked_search import search_documents
-from feira.llm.text_likelihood import score_texts
+from feira.llm.text_likelihood import score_texts, sliced_grams
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, lang string, n_chars long, score string, item string"  # the last two clash with results
@@ -180,3 +181,12 @@ def test_likelihood_with_nothing_learned(docs):
     assert len(rows) == len(ROWS) and all(r.base_score == 0 and r.n_known == 0 for r in rows)
     assert min(r.score for r in rows) < -2 * 3_000
     assert score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_grams_of_many_texts_take_little_memory():
+    tracemalloc.start()
+    found = sum(len(grams) for grams, _ in sliced_grams(([b"word"] * 100 + [b"\n"] for _ in range(8_000)), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 8_000 * 501
+    assert peak < 40_000_000
