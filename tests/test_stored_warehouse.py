@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import hashlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -135,3 +137,23 @@ def test_text_that_does_not_fit_fails_whatever_the_session_says(spark, value):
             read_csv_extract(spark, target, CUSTOMERS).collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def stored_bytes(folder):
+    return sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+
+
+def test_a_first_load_stores_its_rows_once(spark):
+    wh = fresh_warehouse(spark)
+    kept = spark.sparkContext.getCheckpointDir()
+    rows = spark.range(20_000).selectExpr(
+        "md5(string(id % 19990)) AS customer_id", "md5(string(-id)) AS customer_unique_id", "'1' AS customer_zip_code_prefix",
+        "string(id) AS customer_city", "'SP' AS customer_state",
+    )
+    before = stored_bytes(kept) - stored_bytes(wh.root)
+    assert wh.upsert("customers", rows).final_rows == 19_990
+    assert wh["customers"].count() == wh["customers"].select("customer_id").distinct().count() == 19_990
+    assert wh["customers"].where("customer_id = md5('3')").first().customer_unique_id == max(
+        hashlib.md5(str(-i).encode()).hexdigest() for i in (3, 19_993)
+    )
+    assert stored_bytes(kept) - stored_bytes(wh.root) - before < 50_000
