@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.catalog import CUSTOMERS, ORDERS, REVIEWS
-from feira.maintenance import compact, erase_persons
+from feira.maintenance import compact, compare_warehouses, erase_persons
 from feira.plans.quality import MART_CHECKS
 from feira.sources.csv import read_csv_extract
 from feira.warehouse import Warehouse, fresh_warehouse, scratch_root
@@ -157,3 +157,18 @@ def test_a_first_load_stores_its_rows_once(spark):
         hashlib.md5(str(-i).encode()).hexdigest() for i in (3, 19_993)
     )
     assert stored_bytes(kept) - stored_bytes(wh.root) - before < 50_000
+
+
+def test_comparing_matches_only_tables_that_differ(spark, small):
+    one, other = fresh_warehouse(spark), fresh_warehouse(spark)
+    for wh in (one, other):
+        wh.ingest(small, tables=["customers", "sellers"])
+        wh.register_models()
+    changed = one["customers"].limit(1).withColumn("customer_city", F.lit("elsewhere"))
+    other.upsert("customers", changed)
+    report = compare_warehouses(one, other)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 4  # customers and the three marts
+    found = {r["name"]: tuple(r)[1:] for r in report.collect()}
+    assert len(found) == 11 and found["sellers"] == (one["sellers"].count(), 0, 0, 0) and found["orders"] == (0, 0, 0, 0)
+    assert found["customers"] == (one["customers"].count() - 1, 1, 0, 0)
