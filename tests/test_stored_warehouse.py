@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.catalog import CUSTOMERS, ORDERS, REVIEWS
-from feira.maintenance import compact, compare_warehouses, erase_persons
+from feira.maintenance import _listed, _without, compact, compare_warehouses, erase_persons
 from feira.plans.quality import MART_CHECKS
 from feira.sources.csv import read_csv_extract
 from feira.warehouse import Warehouse, fresh_warehouse, scratch_root
@@ -172,3 +172,16 @@ def test_comparing_matches_only_tables_that_differ(spark, small):
     found = {r["name"]: tuple(r)[1:] for r in report.collect()}
     assert len(found) == 11 and found["sellers"] == (one["sellers"].count(), 0, 0, 0) and found["orders"] == (0, 0, 0, 0)
     assert found["customers"] == (one["customers"].count() - 1, 1, 0, 0)
+
+
+def test_erasing_few_people_moves_no_rows_of_others(spark):
+    gone = _listed(spark.createDataFrame([("c1",), ("c1",), (None,)], "customer_id string"))
+    rows = people(spark, ("c1", "u1", "a"), ("c2", "u2", "b"), (None, "u3", "c"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = _without(rows, gone, "customer_id")
+        assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.customer_unique_id for r in kept.collect()) == ["u2", "u3"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
