@@ -143,7 +143,7 @@ def stored_bytes(folder):
     return sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
 
 
-def test_a_first_load_stores_its_rows_once(spark):
+def test_a_first_load_stores_its_rows_once_and_compressed(spark):
     wh = fresh_warehouse(spark)
     kept = spark.sparkContext.getCheckpointDir()
     rows = spark.range(20_000).selectExpr(
@@ -157,6 +157,8 @@ def test_a_first_load_stores_its_rows_once(spark):
         hashlib.md5(str(-i).encode()).hexdigest() for i in (3, 19_993)
     )
     assert stored_bytes(kept) - stored_bytes(wh.root) - before < 50_000
+    (file, *_) = Path(wh.versions["customers"].base.removeprefix("file:")).glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
 def test_comparing_matches_only_tables_that_differ(spark, small):
