@@ -36,12 +36,12 @@ def merge_orders(wh: Warehouse, batch: DataFrame) -> None:
     if DELIVERY_SUMS not in wh.versions:
         wh.commit([wh.write_base(DELIVERY_SUMS, marts.delivery_sums(stg_orders(wh), stg_customers(wh)))])
     rows = greatest_per_key(batch, ORDERS.key).checkpoint()
-    version = wh.merged("orders", rows, rows.count(), only_greater=True)
+    version = wh.merged("orders", rows, rows.count(), only_greater=True, keep_replaced=True)
     if version is wh.versions["orders"]:
         return
     changed = wh.spark.read.schema(ORDERS.schema).parquet(version.folders[-1])
     size = changed.count()
-    replaced = wh.stored_rows("orders", changed, size).checkpoint()
+    replaced = wh.replaced_rows(version)
     concerned = changed.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
     customers = stg_customers({"customers": wh.stored_rows("customers", concerned, 2 * size).checkpoint()})
     added, removed = (marts.delivery_sums(stg_orders({"orders": o}), customers) for o in (changed, replaced))

@@ -187,3 +187,13 @@ def test_erasing_few_people_moves_no_rows_of_others(spark):
         assert sorted(r.customer_unique_id for r in kept.collect()) == ["u2", "u3"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def test_changes_can_keep_the_rows_they_replace(spark):
+    wh = fresh_warehouse(spark)
+    first = wh.merged("customers", people(spark, ("c1", "u1", "a"), ("c2", "u2", None)), 2, keep_replaced=True)
+    assert wh.replaced_rows(first).isEmpty()
+    wh.commit([first])
+    batch = people(spark, ("c1", "u1", "a"), ("c2", "u2", "b"), ("c3", "u3", "c"))
+    version = wh.merged("customers", batch, 3, only_greater=True, keep_replaced=True)
+    assert [tuple(r) for r in wh.replaced_rows(version).collect()] == [("c2", "u2", 1, None, "SP")]
