@@ -57,20 +57,21 @@ def delivery_performance(wh: Warehouse) -> DataFrame:
 def merge_order_items(wh: Warehouse, batch: DataFrame) -> None:
     """Merge order items (greatest row per key) and shift the sums per seller with them.
 
-    A seller's distinct orders are counted order by order, so the orders of changed
-    items are summed up as they were and as they become, with all their items.
+    A seller's distinct orders are counted order by order, so the orders of the batch
+    are summed up as they were and as they become, with all their items.
     """
     if SELLER_SUMS not in wh.versions:
         wh.commit([wh.write_base(SELLER_SUMS, marts.seller_sums(stg_order_items(wh), stg_orders(wh)))])
     rows = greatest_per_key(batch, ORDER_ITEMS.key).checkpoint()
-    version = wh.merged("order_items", rows, rows.count(), only_greater=True)
+    touched = rows.select("order_id").distinct().checkpoint()
+    before = wh.stored_rows("order_items", touched, touched.count(), ["order_id"]).checkpoint()
+    version = wh.merged("order_items", rows, rows.count(), only_greater=True, stored_rows=before)
     if version is wh.versions["order_items"]:
         return
     changed = wh.spark.read.schema(ORDER_ITEMS.schema).parquet(version.folders[-1])
-    touched, size = changed.select("order_id").distinct(), changed.count()
-    before = wh.stored_rows("order_items", touched, size, ["order_id"]).checkpoint()
     after = upsert(before, changed, ORDER_ITEMS.key)
-    orders = stg_orders({"orders": wh.stored_rows("orders", touched, size).checkpoint()})
+    orders = stg_orders({"orders": wh.stored_rows("orders", touched, touched.count())})
+    orders = orders.select("order_id", "is_delivered", "purchased_at", "delivered_customer_at").checkpoint()
     added, removed = (marts.seller_sums(stg_order_items({"order_items": i}), orders) for i in (after, before))
     sums = shifted_sums(wh.model(SELLER_SUMS), added, removed, ["seller_id"], "qty_orders")
     wh.commit([version, wh.write_base(SELLER_SUMS, sums)])

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from feira import warehouse
 from feira.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, SELLERS
 from feira.plans import marts as batch_marts
 from feira.streaming import marts
@@ -58,3 +59,20 @@ def test_seller_sums_follow_items_that_change(spark):
             marts.merge_order_items(wh, spark.createDataFrame(rows, ORDER_ITEMS.schema))
         found = same(marts.revenue_per_seller(wh), batch_marts.revenue_per_seller(wh))
     assert [r[0] for r in found] == ["s2"]
+
+
+def test_a_batch_of_items_looks_stored_ones_up_once(spark, monkeypatch):
+    wh = fresh_warehouse(spark)
+    looked_up, stored_rows = [], wh.stored_rows
+    monkeypatch.setattr(wh, "stored_rows", lambda name, *a, **k: looked_up.append(name) or stored_rows(name, *a, **k))
+    for n, price in enumerate(("3.00", "9.00"), 1):
+        rows = [("o0", 1, "p", "s1", DAYS[0], Decimal(price), None), (f"o{n}", 2, "p", "s1", DAYS[0], Decimal(1), None)]
+        marts.merge_order_items(wh, spark.createDataFrame(rows, ORDER_ITEMS.schema))
+        assert looked_up.count("order_items") == n
+    assert len(wh.versions["order_items"].folders) == 2
+    keys = spark.createDataFrame([("o0",), ("o7",)], "order_id string")
+    for small, few in ((2, 2), (1, 2), (1, 1)):  # keys, their hashes or none go to all workers
+        monkeypatch.setattr(warehouse, "SMALL_BATCH", small)
+        monkeypatch.setattr(warehouse, "FEW_HASHES", few)
+        found = stored_rows("order_items", keys, 2, ["order_id"]).collect()
+        assert [(r["order_item_id"], r["price"]) for r in found] == [(1, Decimal("9.00"))]
