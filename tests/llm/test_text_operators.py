@@ -522,3 +522,11 @@ def test_text_queries_return_a_row_for_each_document(spark):
                   queries.toxicity_scores, queries.document_languages, queries.token_round_trip, queries.personal_data_report):
         assert query(spark, folder).count() == n
     assert queries.url_verdicts(spark, folder).count() == spark.read.parquet(f"{folder}/pages.parquet").count()
+
+
+def test_steps_of_the_passage_search_free_their_shuffle_files(spark, monkeypatch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    seen, candidates = [spark.conf.get(setting)], repeated_passages._candidates
+    monkeypatch.setattr(repeated_passages, "_candidates", lambda *a: seen.append(spark.conf.get(setting)) or candidates(*a))
+    repeated_passages.repeated_passages(spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
+    assert [*seen, spark.conf.get(setting)] == ["false", "true", "false"]
